@@ -33,13 +33,10 @@ def _micros(t: dt.datetime) -> int:
 
 
 USER_VERSION_AS_OF_SQL = """
-SELECT user_id, arg_max(handle, (version_time, change_seq)) AS handle,
-       arg_max(display_name, (version_time, change_seq)) AS display_name,
-       arg_max(age, (version_time, change_seq)) AS age,
-       max(version_time) AS version_time,
-       arg_max(change_seq, (version_time, change_seq)) AS change_seq
-FROM user_versions WHERE version_time <= TIMESTAMPTZ '2026-03-16 00:00:00+00'
-GROUP BY user_id
+SELECT user_id, handle, display_name, age, version_time, change_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY version_time DESC, change_seq DESC) AS rk
+  FROM user_versions WHERE version_time <= TIMESTAMPTZ '2026-03-16 00:00:00+00')
+WHERE rk = 1
 """
 
 
@@ -48,9 +45,7 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(read_user_versions(spark, data_dir), "user_id", PROFILE_COLS).select(*SNAPSHOT_COLS)
 
 
-CURRENT_USERS_UPSERT_SQL = USER_VERSION_AS_OF_SQL.replace(
-    "WHERE version_time <= TIMESTAMPTZ '2026-03-16 00:00:00+00'\n", ""
-)
+CURRENT_USERS_UPSERT_SQL = USER_VERSION_AS_OF_SQL.replace(" WHERE version_time <= TIMESTAMPTZ '2026-03-16 00:00:00+00'", "")
 
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +198,7 @@ def enrich_age_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENRICH_AGE_STATIC_SQL = """
-WITH d AS (SELECT handle, arg_max(age, (version_time, change_seq)) AS age, true AS hit FROM user_versions GROUP BY 1)
+WITH d AS (SELECT handle, arg_max_null(age, (version_time, change_seq)) AS age, true AS hit FROM user_versions GROUP BY 1)
 SELECT o.order_id, o.user_handle, o.product, o.amount, CASE WHEN d.hit THEN d.age ELSE 0 END AS age
 FROM web_orders o LEFT JOIN d ON o.user_handle = d.handle
 """
