@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bands import age_band
 from tidemark.functions.timefns import tumble_start, utc_date
-from tidemark.operators.joins import sized_broadcast
+from tidemark.operators.joins import lookup_with_default, sized_broadcast
 from tidemark.operators.temporal import as_of_join, latest_versions, version_fields, version_intervals
 from tidemark.sources.tables import read_orders, read_user_versions
 
@@ -191,10 +191,8 @@ def enrich_age_static(spark: SparkSession, data_dir: str) -> DataFrame:
     so the order lines are never shuffled.
     """
     o = read_orders(spark, data_dir, "web").select(*ENRICH_COLS)
-    dim, _ = sized_broadcast(handle_dimension(spark, data_dir).select("handle", "version_time", "age"))
-    j = o.join(dim, o["user_handle"] == dim["handle"], "left")
-    age = F.when(F.col("version_time").isNotNull(), F.col("age")).otherwise(F.lit(0))
-    return j.select(*ENRICH_COLS, age.cast("int").alias("age"))
+    j = lookup_with_default(o, handle_dimension(spark, data_dir), "user_handle", "handle", "age", 0)
+    return j.select(*ENRICH_COLS, F.col("age").cast("int").alias("age"))
 
 
 ENRICH_AGE_STATIC_SQL = """
