@@ -28,8 +28,17 @@ def retract_changelog(
     order: Sequence[str],
     bucket: str = "1 hour",
 ) -> DataFrame:
-    """Changelog rows ``(*keys, version, is_add, total)``; rows with a null ``value`` are ignored."""
+    """Changelog rows ``(*keys, version, is_add, total)``; rows with a null ``value`` are ignored.
+
+    When ``df`` carries ``_init_total``, ``_init_n`` and ``_init_version`` (a key's total,
+    row count and last version before these rows, as a stream keeps them between
+    micro-batches), the changelog continues from there.
+    """
     rows = df.where(F.col(value).isNotNull())
+    has_init = "_init_total" in df.columns
+    init_total = F.coalesce(F.col("_init_total"), F.lit(0)).cast("long") if has_init else F.lit(0).cast("long")
+    init_n = F.coalesce(F.col("_init_n"), F.lit(0)).cast("long") if has_init else F.lit(0).cast("long")
+    init_version = F.coalesce(F.col("_init_version"), F.lit(0)).cast("long") if has_init else F.lit(0).cast("long")
     v = F.col(value)
     scanned = running_aggregates(
         rows,
@@ -44,9 +53,10 @@ def retract_changelog(
         ],
         frame=THROUGH,
     )
-    emits = (v != 0) | (F.col("_n") == 1)
-    version = F.col("_nonzero") + F.when(F.col("_first.v") == 0, 1).otherwise(0)
-    d = scanned.where(emits).withColumn("_version", version.cast("long"))
+    emits = (v != 0) | ((init_n + F.col("_n")) == 1)
+    zero_first = (init_n == 0) & (F.col("_first.v") == 0)
+    version = init_version + F.col("_nonzero") + F.when(zero_first, 1).otherwise(0)
+    d = scanned.where(emits).withColumn("_version", version.cast("long")).withColumn("_total", init_total + F.col("_total"))
     add = F.struct(F.col("_version").alias("version"), F.lit(True).alias("is_add"), F.col("_total").alias("total"))
     retract = F.when(
         F.col("_version") > 1,
