@@ -50,12 +50,16 @@ def stream_ingest_profile_batches(spark: SparkSession, data_dir: str) -> DataFra
     return job.result(spark).select("batch_id", "line_no", "user_id", "name", "age")
 
 
-def _late_windows(spark, data_dir, name, feed, window, delay, aggregate, columns) -> DataFrame:
+def _late_job(spark, data_dir, name, feed, window, delay, aggregate, columns, late_columns=None) -> LateDropWindows:
     folder = fresh_folder(spark, name)
-    job = LateDropWindows(folder, window, delay, aggregate, columns)
+    job = LateDropWindows(folder, window, delay, aggregate, columns, late_columns=late_columns)
     _run(job.start(_orders(spark, data_dir, feed), f"{folder}/_checkpoint"))
     job.flush(spark)
-    return job.result(spark)
+    return job
+
+
+def _late_windows(spark, data_dir, name, feed, window, delay, aggregate, columns) -> DataFrame:
+    return _late_job(spark, data_dir, name, feed, window, delay, aggregate, columns).result(spark)
 
 
 def _sum_per_window(df: DataFrame) -> DataFrame:
@@ -145,3 +149,39 @@ def stream_enrich_age_on_arrival(spark: SparkSession, data_dir: str) -> DataFram
     _run(job.land_profiles(versions, f"{folder}/_checkpoint_profiles"))
     _run(job.start(_orders(spark, data_dir), f"{folder}/_checkpoint_orders"))
     return job.result(spark).select("order_id", "user_handle", "product", "amount", "age", "known_version")
+
+
+LATE_ROW_COLUMNS = ["order_id", "user_id", "product", "amount", "event_time", "arrival_time"]
+
+
+def stream_late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web lines the 5-second rule drops, as written to the stream's side table."""
+    job = _late_job(spark, data_dir, "late_rows_dropped", "web", "5 seconds", "5 seconds",
+                    _count_users_per_window, ["user_id"], late_columns=LATE_ROW_COLUMNS)
+    return job.late_rows(spark).select(*LATE_ROW_COLUMNS, "window_start", "watermark")
+
+
+def stream_window_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-second late-window counts of the web stream, each stamped with the wall-clock time
+    of the micro-batch (or the end-of-input flush) that emitted it."""
+    def agg(df: DataFrame) -> DataFrame:
+        return _count_users_per_window(df).withColumn("emitted_at", F.current_timestamp())
+
+    return _late_windows(spark, data_dir, "window_processing_time", "web", "5 seconds", "5 seconds", agg, ["user_id"])
+
+
+def stream_ingest_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web lines stamped, as they are read, with the processing time beside their event time."""
+    folder = fresh_folder(spark, "ingest_time_stamp")
+    stamped = _orders(spark, data_dir).select(
+        "order_id", "user_id", "product", "amount", "event_time", F.current_timestamp().alias("ingest_time")
+    )
+    q = (
+        stamped.writeStream.format("parquet")
+        .option("path", f"{folder}/stamped")
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    return spark.read.parquet(f"{folder}/stamped")
