@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import THROUGH, Running, running_aggregates, time_bucket
+from tidemark.operators.prefix import HOT_ROWS, THROUGH, Running, running_aggregates, time_bucket
 from tidemark.functions.timefns import duration_micros
 
 
@@ -27,6 +27,7 @@ def retract_changelog(
     value: str,
     order: Sequence[str],
     bucket: str = "1 hour",
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Changelog rows ``(*keys, version, is_add, total)``; rows with a null ``value`` are ignored.
 
@@ -52,6 +53,7 @@ def retract_changelog(
             Running("_first", "min", F.struct(*[F.col(o) for o in order], v.alias("v"))),
         ],
         frame=THROUGH,
+        hot_rows=hot_rows,
     )
     emits = (v != 0) | ((init_n + F.col("_n")) == 1)
     zero_first = (init_n == 0) & (F.col("_first.v") == 0)

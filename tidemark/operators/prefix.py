@@ -13,6 +13,12 @@ into buckets that follow it (for example the minute of the ordering timestamp):
 A hot key is therefore spread over as many tasks as it has buckets, and a scan with
 no key at all still runs in parallel.  The bucket table grows with the time span, not
 with the rows.
+
+For keys that are not hot the buckets would only add work (their bucket table is about
+as large as the rows), so keys are first split by a map-side-combined count: keys with
+more than ``hot_rows`` rows take the bucketed path, all others a plain window per key,
+whose partitions then hold at most ``hot_rows`` rows each.  The hot keys form a small
+table (at most rows / hot_rows keys) that is broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -71,6 +77,21 @@ def _key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[st
     return df, cols
 
 
+# keys with more rows than this are scanned in time buckets
+HOT_ROWS = 200_000
+# a hot-key table larger than this is joined by shuffle rather than broadcast
+HOT_KEYS_BROADCAST_LIMIT = 1_000_000
+
+
+def _frame(w, order_values, frame):
+    w = w.orderBy(*order_values)
+    if frame == BEFORE:
+        return w.rowsBetween(Window.unboundedPreceding, -1)
+    if frame == THROUGH:
+        return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -78,6 +99,7 @@ def running_aggregates(
     bucket: Column,
     aggregates: Sequence[Running],
     frame: str = THROUGH,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add one column per ``Running`` holding its aggregate over the frame of each row.
 
@@ -89,12 +111,40 @@ def running_aggregates(
     """
     if frame == TIES and len(order) != 1:
         raise ValueError("a frame with ties needs exactly one order column")
-    values = [F.col(o) for o in order]
     d, kcols = _key_columns(df, keys)
     d = d.withColumn("_b", bucket.cast("long"))
     for a in aggregates:
         d = d.withColumn(f"_v_{a.name}", a.value)
+    if not keys:
+        return _finish(_bucketed(d, kcols, order, aggregates, frame))
+    hot = d.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") > F.lit(hot_rows))
+    hot = hot.select(*kcols, F.lit(True).alias("_hot")).persist()
+    n_hot = hot.count()
+    if n_hot == 0:
+        hot.unpersist()
+        return _finish(_plain(d, kcols, order, aggregates, frame))
+    hot_side = F.broadcast(hot) if n_hot <= HOT_KEYS_BROADCAST_LIMIT else hot
+    tagged = d.join(hot_side, on=kcols, how="left")
+    cold = _plain(tagged.where(F.col("_hot").isNull()), kcols, order, aggregates, frame)
+    warm = _bucketed(tagged.where(F.col("_hot").isNotNull()), kcols, order, aggregates, frame)
+    return _finish(cold.unionByName(warm).drop("_hot"))
+
+
+def _plain(d: DataFrame, kcols, order, aggregates, frame) -> DataFrame:
+    w = _frame(Window.partitionBy(*kcols), [F.col(o) for o in order], frame)
+    out = d
+    for a in aggregates:
+        out = out.withColumn(a.name, _agg(a.kind, F.col(f"_v_{a.name}")).over(w))
+    return out
 
+
+def _finish(out: DataFrame) -> DataFrame:
+    helper = [c for c in out.columns if c.startswith(("_kn", "_kv", "_v_", "_q_")) or c in ("_b", "_hot")]
+    return out.drop(*helper)
+
+
+def _bucketed(d: DataFrame, kcols, order, aggregates, frame) -> DataFrame:
+    values = [F.col(o) for o in order]
     partials = d.groupBy(*kcols, "_b").agg(*[_agg(a.kind, F.col(f"_v_{a.name}")).alias(f"_p_{a.name}") for a in aggregates])
     prior_w = Window.partitionBy(*kcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = partials.select(
@@ -104,20 +154,12 @@ def running_aggregates(
     )
 
     joined = d.join(prior, on=[*kcols, "_b"], how="inner")
-    inner_w = Window.partitionBy(*kcols, "_b").orderBy(*values)
-    if frame == BEFORE:
-        inner_w = inner_w.rowsBetween(Window.unboundedPreceding, -1)
-    elif frame == THROUGH:
-        inner_w = inner_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        inner_w = inner_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
+    inner_w = _frame(Window.partitionBy(*kcols, "_b"), values, frame)
     out = joined
     for a in aggregates:
         inner = _agg(a.kind, F.col(f"_v_{a.name}")).over(inner_w)
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"_q_{a.name}"), inner))
-    helper = [c for c in out.columns if c.startswith(("_kn", "_kv", "_v_", "_q_")) or c == "_b"]
-    return out.drop(*helper)
+    return out.drop(*[f"_q_{a.name}" for a in aggregates])
 
 
 def time_bucket(ts: str | Column, size_micros: int) -> Column:

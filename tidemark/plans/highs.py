@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import retract_changelog
-from tidemark.operators.prefix import TIES, Running, running_aggregates, time_bucket
+from tidemark.operators.prefix import HOT_ROWS, TIES, Running, running_aggregates, time_bucket
 from tidemark.sources.tables import order_feeds, read_orders
 
 HOUR = 3_600_000_000
 
 
-def record_highs(df: DataFrame, key: str, time: str = "event_time", value: str = "amount") -> DataFrame:
+def record_highs(
+    df: DataFrame, key: str, time: str = "event_time", value: str = "amount", hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Rows whose ``value`` equals the greatest ``value`` of their key up to and including
     their ``time`` (rows at the same time count, whatever their order)."""
     scanned = running_aggregates(
@@ -23,6 +25,7 @@ def record_highs(df: DataFrame, key: str, time: str = "event_time", value: str =
         bucket=time_bucket(time, HOUR),
         aggregates=[Running("running_max", "max", F.col(value))],
         frame=TIES,
+        hot_rows=hot_rows,
     )
     return scanned.where(F.col(value).isNotNull() & (F.col(value) == F.col("running_max")))
 

@@ -45,6 +45,8 @@ def _append_new(
             seen = seen.join(F.broadcast(touched), partition, "left_semi")
         df = df.join(seen, keys, "left_anti")
     parts = [partition, "_batch"] if partition else ["_batch"]
+    if partition:
+        df = df.hint("rebalance", partition)
     (
         df.withColumn("_batch", F.lit(batch_id))
         .write.mode("overwrite")

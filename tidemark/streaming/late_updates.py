@@ -8,6 +8,7 @@ windows it touched to an updates log, and upserts them into the keyed table of t
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +40,7 @@ class LateUpdatingTotals:
             judged = judged.withColumn("watermark", shift("prior_max", "-" + self.delay)).withColumn(
                 "is_late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
             )
-        kept = judged.where(~F.col("is_late")).select(self.key, "window_start", "amount").checkpoint(eager=True)
+        kept = judged.where(~F.col("is_late")).select(self.key, "window_start", "amount").persist(StorageLevel.MEMORY_AND_DISK)
         self.table.merge(kept, batch_id)
         touched = kept.select(self.key, "window_start").distinct()
         revised = self.table.result(spark).join(touched, [self.key, "window_start"], "left_semi")
@@ -48,6 +49,7 @@ class LateUpdatingTotals:
         if prev is not None:
             bmax = bmax.unionByName(prev).groupBy(self.key).agg(F.max("max_time").alias("max_time"))
         maxima.commit(bmax, batch_id, batch_id)
+        kept.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
