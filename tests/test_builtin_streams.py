@@ -115,3 +115,33 @@ def test_cascade_on_streams(spark, small, scratch):
     expected = windows.cascaded_target_counts(spark, small)
     assert_same(got_fine.toPandas(), expected.where("window_minutes = 5").toPandas())
     assert_same(got_coarse.toPandas(), expected.where("window_minutes = 10").toPandas())
+
+
+def test_buffered_as_of_join_equals_batch(spark, small, scratch):
+    from tidemark.plans.profiles import TEMPORAL_COLS, TEMPORAL_VERSION_COLS, temporal_user_join
+    from tidemark.operators.temporal import version_fields
+    from tidemark.streaming.buffered import BufferedAsOfJoin
+
+    o = stream_table(spark, feed_folder(f"{small}/web_orders.parquet", f"{scratch}/o", "event_time"), ORDER_SCHEMA, 1)
+    v = stream_table(spark, feed_folder(f"{small}/user_versions.parquet", f"{scratch}/v", "version_time"), USER_VERSION_SCHEMA, 1)
+    job = BufferedAsOfJoin(f"{scratch}/job", "user_id", "event_time", "user_id", ["display_name", "age"], delay="1 second")
+    q = job.start(BufferedAsOfJoin.tag_sides(o.select(*TEMPORAL_COLS), v), f"{scratch}/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    job.flush(spark)
+    got = job.result(spark).select(*TEMPORAL_COLS, *version_fields("_version", TEMPORAL_VERSION_COLS))
+    assert_same(got.toPandas(), temporal_user_join(spark, small).toPandas())
+
+
+def test_stream_record_highs_equal_batch(spark, small, scratch):
+    from tidemark.plans.highs import record_high_orders
+    from tidemark.streaming.buffered import StreamRecordHighs
+
+    cols = ["order_id", "user_id", "product", "amount", "event_time"]
+    o = stream_table(spark, feed_folder(f"{small}/web_orders.parquet", f"{scratch}/o", "event_time"), ORDER_SCHEMA, 1)
+    job = StreamRecordHighs(f"{scratch}/job", "user_id", delay="1 second")
+    q = job.start(o.select(*cols), f"{scratch}/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    job.flush(spark)
+    assert_same(job.result(spark).select(*cols).toPandas(), record_high_orders(spark, small).toPandas())
