@@ -51,3 +51,19 @@ def test_as_of_paths_agree(spark, odd):
         "order_id", "event_time", F.col("_version.change_seq").alias("seq"))
     hot, cold = both(make)
     assert_same(hot, cold)
+
+
+@pytest.mark.parametrize("frame", ["before", "through", "ties"])
+def test_narrow_buckets_agree_with_plain_window(spark, odd, frame):
+    from tidemark.operators.prefix import Running, running_aggregates
+
+    w = read_orders(spark, odd, "web")
+    order = ["event_time"] if frame == "ties" else ["arrival_time", "order_id"]
+    aggs = [Running("m", "max", F.col("amount")), Running("s", "sum", F.col("amount").cast("long"))]
+
+    def make(hot, rows):
+        out = running_aggregates(w, ["user_id"], order, 3_600_000_000, aggs, frame, hot_rows=hot, bucket_rows=rows)
+        return out.select("order_id", "m", "s").distinct() if frame != "through" else out.select("order_id", "m")
+
+    # one row per bucket on average: the bucketed path with as many buckets as it can get
+    assert_same(make(ALL_HOT, 1).toPandas(), make(NONE_HOT, 1).toPandas())

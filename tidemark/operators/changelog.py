@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import HOT_ROWS, THROUGH, Running, running_aggregates, time_bucket
+from tidemark.operators.prefix import HOT_ROWS, THROUGH, Running, running_aggregates
 from tidemark.functions.timefns import duration_micros
 
 
@@ -45,7 +45,7 @@ def retract_changelog(
         rows,
         keys=list(keys),
         order=list(order),
-        bucket=time_bucket(order[0], duration_micros(bucket)),
+        bucket_micros=duration_micros(bucket),
         aggregates=[
             Running("_total", "sum", v.cast("long")),
             Running("_n", "sum", F.lit(1).cast("long")),

@@ -19,6 +19,11 @@ as large as the rows), so keys are first split by a map-side-combined count: key
 more than ``hot_rows`` rows take the bucketed path, all others a plain window per key,
 whose partitions then hold at most ``hot_rows`` rows each.  The hot keys form a small
 table (at most rows / hot_rows keys) that is broadcast after a size check.
+
+Bucket width adapts to each hot key: the same aggregate that counts a key's rows finds
+its time span, and the width is chosen so that a bucket holds about
+``bucket_rows`` of the key's rows on average (never wider than ``bucket_micros``).  A key
+with a third of all rows is thus cut into proportionally more, narrower buckets.
 """
 
 from __future__ import annotations
@@ -79,6 +84,8 @@ def _key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[st
 
 # keys with more rows than this are scanned in time buckets
 HOT_ROWS = 200_000
+# rows a time bucket of a hot key should hold on average
+BUCKET_ROWS = 1_000_000
 # a hot-key table larger than this is joined by shuffle rather than broadcast
 HOT_KEYS_BROADCAST_LIMIT = 1_000_000
 
@@ -96,15 +103,16 @@ def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket_micros: int,
     aggregates: Sequence[Running],
     frame: str = THROUGH,
     hot_rows: int = HOT_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Add one column per ``Running`` holding its aggregate over the frame of each row.
 
-    ``bucket`` must be a long that never decreases along ``order`` within a key, e.g. the
-    minute of ``order[0]``.  ``frame`` is ``BEFORE`` (rows strictly earlier in ``order``),
+    ``order[0]`` must be a timestamp; buckets are intervals of it, at most
+    ``bucket_micros`` wide.  ``frame`` is ``BEFORE`` (rows strictly earlier in ``order``),
     ``THROUGH`` (earlier rows and the row itself) or ``TIES`` (rows whose single order
     value is at most the row's, rows at the same value included).  A key holding null
     is a group of its own.
@@ -112,22 +120,37 @@ def running_aggregates(
     if frame == TIES and len(order) != 1:
         raise ValueError("a frame with ties needs exactly one order column")
     d, kcols = _key_columns(df, keys)
-    d = d.withColumn("_b", bucket.cast("long"))
     for a in aggregates:
         d = d.withColumn(f"_v_{a.name}", a.value)
+    t = F.unix_micros(F.col(order[0]))
+    stats = [F.count(F.lit(1)).alias("_cnt"), F.min(t).alias("_lo"), F.max(t).alias("_hi")]
     if not keys:
+        row = d.agg(*stats).first()
+        width = _width(row["_cnt"], row["_lo"], row["_hi"], bucket_micros, bucket_rows)
+        d = d.withColumn("_b", floor_div(t, width))
         return _finish(_bucketed(d, kcols, order, aggregates, frame))
-    hot = d.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") > F.lit(hot_rows))
-    hot = hot.select(*kcols, F.lit(True).alias("_hot")).persist()
+    hot = d.groupBy(*kcols).agg(*stats).where(F.col("_cnt") > F.lit(hot_rows))
+    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    even = F.floor(span * F.lit(float(bucket_rows)) / F.col("_cnt"))
+    width = F.greatest(F.lit(1), F.least(F.lit(float(bucket_micros)), even)).cast("long")
+    hot = hot.select(*kcols, width.alias("_width")).persist()
     n_hot = hot.count()
     if n_hot == 0:
         hot.unpersist()
         return _finish(_plain(d, kcols, order, aggregates, frame))
     hot_side = F.broadcast(hot) if n_hot <= HOT_KEYS_BROADCAST_LIMIT else hot
     tagged = d.join(hot_side, on=kcols, how="left")
-    cold = _plain(tagged.where(F.col("_hot").isNull()), kcols, order, aggregates, frame)
-    warm = _bucketed(tagged.where(F.col("_hot").isNotNull()), kcols, order, aggregates, frame)
-    return _finish(cold.unionByName(warm).drop("_hot"))
+    cold = _plain(tagged.where(F.col("_width").isNull()), kcols, order, aggregates, frame)
+    warm = tagged.where(F.col("_width").isNotNull()).withColumn("_b", floor_div(t, F.col("_width")))
+    warm = _bucketed(warm, kcols, order, aggregates, frame).drop("_b")
+    return _finish(cold.drop("_width").unionByName(warm.drop("_width")))
+
+
+def _width(count, lo, hi, bucket_micros: int, bucket_rows: int) -> int:
+    """Bucket width in microseconds for ``count`` rows spread over [lo, hi]."""
+    if not count or lo is None:
+        return bucket_micros
+    return max(1, min(bucket_micros, (hi - lo + 1) * bucket_rows // count))
 
 
 def _plain(d: DataFrame, kcols, order, aggregates, frame) -> DataFrame:
@@ -139,7 +162,7 @@ def _plain(d: DataFrame, kcols, order, aggregates, frame) -> DataFrame:
 
 
 def _finish(out: DataFrame) -> DataFrame:
-    helper = [c for c in out.columns if c.startswith(("_kn", "_kv", "_v_", "_q_")) or c in ("_b", "_hot")]
+    helper = [c for c in out.columns if c.startswith(("_kn", "_kv", "_v_", "_q_")) or c in ("_b", "_width")]
     return out.drop(*helper)
 
 
@@ -168,6 +191,7 @@ def time_bucket(ts: str | Column, size_micros: int) -> Column:
     return floor_div(F.unix_micros(c), size_micros)
 
 
-def floor_div(micros: Column, n: int) -> Column:
+def floor_div(micros: Column, n: int | Column) -> Column:
     """Exact integer ``floor(micros / n)``, also for negative values."""
-    return ((micros - F.pmod(micros, F.lit(n))) / F.lit(n)).cast("long")
+    n = F.lit(n) if isinstance(n, int) else n
+    return ((micros - F.pmod(micros, n)) / n).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import retract_changelog
-from tidemark.operators.prefix import HOT_ROWS, TIES, Running, running_aggregates, time_bucket
+from tidemark.operators.prefix import HOT_ROWS, TIES, Running, running_aggregates
 from tidemark.sources.tables import order_feeds, read_orders
 
 HOUR = 3_600_000_000
@@ -22,7 +22,7 @@ def record_highs(
         df,
         keys=[key],
         order=[time],
-        bucket=time_bucket(time, HOUR),
+        bucket_micros=HOUR,
         aggregates=[Running("running_max", "max", F.col(value))],
         frame=TIES,
         hot_rows=hot_rows,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefns import shift
-from tidemark.operators.prefix import TIES, Running, running_aggregates, time_bucket
+from tidemark.operators.prefix import TIES, Running, running_aggregates
 from tidemark.operators.temporal import as_of_join
 from tidemark.streaming.state import VersionedTable, read_slices, write_slice
 
@@ -111,7 +111,7 @@ class StreamRecordHighs:
         self.key, self.delay, self.time, self.value = key, delay, time, value
 
     def _judge(self, ready: DataFrame, best: DataFrame | None) -> DataFrame:
-        scanned = running_aggregates(ready, [self.key], [self.time], time_bucket(self.time, HOUR),
+        scanned = running_aggregates(ready, [self.key], [self.time], HOUR,
                                      [Running("_run", "max", F.col(self.value))], TIES)
         if best is not None:
             b = best.withColumnRenamed(self.key, "_bk")
