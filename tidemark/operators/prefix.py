@@ -106,7 +106,7 @@ def running_aggregates(
     bucket_micros: int,
     aggregates: Sequence[Running],
     frame: str = THROUGH,
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = HOT_ROWS,
     bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Add one column per ``Running`` holding its aggregate over the frame of each row.
@@ -115,7 +115,8 @@ def running_aggregates(
     ``bucket_micros`` wide.  ``frame`` is ``BEFORE`` (rows strictly earlier in ``order``),
     ``THROUGH`` (earlier rows and the row itself) or ``TIES`` (rows whose single order
     value is at most the row's, rows at the same value included).  A key holding null
-    is a group of its own.
+    is a group of its own.  ``hot_rows=None`` skips the search for hot keys, for callers
+    whose keys are known to hold few rows each.
     """
     if frame == TIES and len(order) != 1:
         raise ValueError("a frame with ties needs exactly one order column")
@@ -124,6 +125,8 @@ def running_aggregates(
         d = d.withColumn(f"_v_{a.name}", a.value)
     t = F.unix_micros(F.col(order[0]))
     stats = [F.count(F.lit(1)).alias("_cnt"), F.min(t).alias("_lo"), F.max(t).alias("_hi")]
+    if keys and hot_rows is None:
+        return _finish(_plain(d, kcols, order, aggregates, frame))
     if not keys:
         row = d.agg(*stats).first()
         width = _width(row["_cnt"], row["_lo"], row["_hi"], bucket_micros, bucket_rows)

@@ -155,7 +155,8 @@ def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     day_end = F.timestamp_micros((F.unix_date(F.col("order_day")).cast("long") + F.lit(1)) * F.lit(86_400_000_000) - F.lit(1))
     facts = daily.withColumn("_day_end", day_end)
     v = read_user_versions(spark, data_dir)
-    j = as_of_join(facts, v, "user_id", "_day_end", "user_id", ["display_name"], how="left", bucket="1 day")
+    # one fact per user and day, and few versions per user: no key can be hot
+    j = as_of_join(facts, v, "user_id", "_day_end", "user_id", ["display_name"], how="left", bucket="1 day", hot_rows=None)
     return j.select(
         "user_id", "order_day", "lines", "distinct_products", "total", "first_time", "last_time",
         F.col("_version.display_name").alias("display_name"),
