@@ -21,11 +21,13 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefns import shift
 from tidemark.operators.prefix import TIES, Running, running_aggregates
 from tidemark.operators.temporal import as_of_join
+from tidemark.sources.tables import USER_VERSION_SCHEMA
 from tidemark.streaming.state import VersionedTable, read_slices, write_slice
 
 HOUR = 3_600_000_000
@@ -44,8 +46,9 @@ class BufferedAsOfJoin:
     have passed their time.  Feed it ``tag_sides(facts, versions)``."""
 
     def __init__(self, folder: str, fact_key: str, fact_time: str, version_key: str, payload: Sequence[str],
-                 delay: str = "5 seconds", how: str = "inner"):
+                 delay: str = "5 seconds", how: str = "inner", version_schema: T.StructType = USER_VERSION_SCHEMA):
         self.folder = folder.rstrip("/")
+        self.version_schema = version_schema
         self.fact_key, self.fact_time, self.version_key = fact_key, fact_time, version_key
         self.payload = list(payload)
         self.delay = delay
@@ -75,7 +78,7 @@ class BufferedAsOfJoin:
         seen = _scalar(marks.read(marks.latest_version(before=batch_id)), "max_time")
         newest = versions_new.agg(F.max("version_time").alias("m")).first()["m"]
         top = max([t for t in (seen, newest) if t is not None], default=None)
-        versions_so_far = read_slices(spark, f"{self.folder}/versions")
+        versions_so_far = read_slices(spark, f"{self.folder}/versions", self.version_schema)
         if top is not None:
             wm = shift(F.lit(top).cast("timestamp"), "-" + self.delay)
             ready = pending.where(F.col(self.fact_time) <= wm)
@@ -92,7 +95,7 @@ class BufferedAsOfJoin:
         state = VersionedTable(spark, f"{self.folder}/pending")
         last = state.latest_version()
         if last is not None:
-            versions = read_slices(spark, f"{self.folder}/versions")
+            versions = read_slices(spark, f"{self.folder}/versions", self.version_schema)
             write_slice(self._join(state.read(last), versions), f"{self.folder}/output", FLUSH_SLICE)
 
     def start(self, tagged: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.session import fresh_folder
 from tidemark.sources.streams import stream_table
 from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, USER_VERSION_SCHEMA, table_path
+from tidemark.operators.temporal import version_fields
+from tidemark.streaming.buffered import BufferedAsOfJoin, StreamRecordHighs
+from tidemark.streaming.builtin import stream_interval_join, stream_union_filter, stream_user_join
 from tidemark.streaming.changelog import ChangelogStream
 from tidemark.streaming.enrich import ArrivalEnrichment
 from tidemark.streaming.ingest import OrderIngest, ProfileBatchIngest
@@ -185,3 +188,61 @@ def stream_ingest_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _run(q)
     return spark.read.parquet(f"{folder}/stamped")
+
+
+def _sink(df: DataFrame, folder: str) -> DataFrame:
+    """Run a native streaming query into a Parquet table under ``folder``; return the table."""
+    spark = df.sparkSession
+    q = (
+        df.writeStream.format("parquet")
+        .option("path", f"{folder}/out")
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    return spark.read.parquet(f"{folder}/out")
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, "user_versions"), USER_VERSION_SCHEMA)
+
+
+def stream_union_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds read as streams, merged and filtered on amount > 2, written to a table."""
+    out = stream_union_filter(_orders(spark, data_dir, "web"), _orders(spark, data_dir, "store"))
+    return _sink(out, fresh_folder(spark, "union_filter_orders_stream"))
+
+
+def stream_order_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and profile streams joined on user with unbounded join state."""
+    out = stream_user_join(_orders(spark, data_dir), _versions(spark, data_dir))
+    return _sink(out, fresh_folder(spark, "order_user_join_stream"))
+
+
+def stream_interval_join_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and profile streams joined within 5 s, join state bounded by both watermarks."""
+    out = stream_interval_join(_orders(spark, data_dir), _versions(spark, data_dir), "5 seconds", "5 seconds")
+    return _sink(out, fresh_folder(spark, "interval_join_5s_stream"))
+
+
+def stream_temporal_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders held until the profile stream passes their time, then joined to the version
+    current at their event time; flushed at the end of input."""
+    folder = fresh_folder(spark, "temporal_user_join_stream")
+    cols = ["order_id", "user_id", "product", "amount", "event_time"]
+    job = BufferedAsOfJoin(folder, "user_id", "event_time", "user_id", ["display_name", "age"])
+    tagged = BufferedAsOfJoin.tag_sides(_orders(spark, data_dir).select(*cols), _versions(spark, data_dir))
+    _run(job.start(tagged, f"{folder}/_checkpoint"))
+    job.flush(spark)
+    return job.result(spark).select(*cols, *version_fields("_version", ["display_name", "age", "version_time", "change_seq"]))
+
+
+def stream_record_high_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record-high lines per user on the web stream, each judged once its time is complete."""
+    folder = fresh_folder(spark, "record_high_orders_stream")
+    cols = ["order_id", "user_id", "product", "amount", "event_time"]
+    job = StreamRecordHighs(folder, "user_id")
+    _run(job.start(_orders(spark, data_dir).select(*cols), f"{folder}/_checkpoint"))
+    job.flush(spark)
+    return job.result(spark).select(*cols)

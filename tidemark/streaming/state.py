@@ -2,15 +2,18 @@
 
 A ``VersionedTable`` keeps numbered snapshots in one Parquet folder partitioned by
 ``_v``, and a small ledger of committed versions with the slice (micro-batch) each came
-from.  Writing a version overwrites only its own partition, so replaying a batch after a
+from and the schema of the snapshot (an empty snapshot writes no files to read it from).  Writing a version overwrites only its own partition, so replaying a batch after a
 failure rewrites the same version; a version counts once the ledger lists it.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class VersionedTable:
@@ -49,7 +52,10 @@ class VersionedTable:
     def read(self, version: int | None) -> DataFrame | None:
         if version is None:
             return None
-        return self.spark.read.parquet(self._data).where(F.col("_v") == version).drop("_v")
+        row = self.ledger().where(F.col("version") == version).select("schema").first()
+        schema = T.StructType.fromJson(json.loads(row["schema"]))
+        full = T.StructType([*schema.fields, T.StructField("_v", T.LongType())])
+        return self.spark.read.schema(full).parquet(self._data).where(F.col("_v") == version).drop("_v")
 
     def commit(self, df: DataFrame, version: int, slice_id: int) -> None:
         (
@@ -60,7 +66,8 @@ class VersionedTable:
             .parquet(self._data)
         )
         if not self.applied(slice_id):
-            self.spark.createDataFrame([(slice_id, version)], "slice_id long, version long").write.mode("append").parquet(
+            entry = [(slice_id, version, json.dumps(df.schema.jsonValue()))]
+            self.spark.createDataFrame(entry, "slice_id long, version long, schema string").write.mode("append").parquet(
                 self._ledger
             )
 
@@ -76,5 +83,9 @@ def write_slice(df: DataFrame, path: str, slice_id: int) -> None:
     )
 
 
-def read_slices(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_batch")
+def read_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All slices written to ``path``; pass ``schema`` when every slice may be empty."""
+    if schema is None:
+        return spark.read.parquet(path).drop("_batch")
+    full = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
+    return spark.read.schema(full).parquet(path).drop("_batch")
