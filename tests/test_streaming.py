@@ -3,7 +3,6 @@ micro-batch, stopped part way and resumed from their checkpoints: the final tabl
 equal the batch jobs over the whole table."""
 
 import os
-import tempfile
 
 import numpy as np
 import pyarrow.parquet as pq
