@@ -145,3 +145,11 @@ def test_stream_record_highs_equal_batch(spark, small, scratch):
     assert q.exception() is None
     job.flush(spark)
     assert_same(job.result(spark).select(*cols).toPandas(), record_high_orders(spark, small).toPandas())
+
+
+def test_stream_sql_over_watermarked_view(spark, small, scratch):
+    from tidemark.plans.sql_forms import stream_distinct_products_sql
+
+    o, _ = streams(spark, small, scratch)
+    got = run(spark, stream_distinct_products_sql(o), f"{scratch}/q").where(~F.col("user_id").eqNullSafe(MARKER_USER))
+    assert_same(got.toPandas(), windows.distinct_products_5min(spark, small).toPandas())
