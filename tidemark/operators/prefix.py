@@ -107,7 +107,7 @@ def running_aggregates(
     aggregates: Sequence[Running],
     frame: str = THROUGH,
     hot_rows: int | None = HOT_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
+    bucket_rows: int | None = BUCKET_ROWS,
 ) -> DataFrame:
     """Add one column per ``Running`` holding its aggregate over the frame of each row.
 
@@ -116,7 +116,8 @@ def running_aggregates(
     ``THROUGH`` (earlier rows and the row itself) or ``TIES`` (rows whose single order
     value is at most the row's, rows at the same value included).  A key holding null
     is a group of its own.  ``hot_rows=None`` skips the search for hot keys, for callers
-    whose keys are known to hold few rows each.
+    whose keys are known to hold few rows each; ``bucket_rows=None`` keeps buckets at
+    ``bucket_micros`` instead of sizing them from the data (for small inputs).
     """
     if frame == TIES and len(order) != 1:
         raise ValueError("a frame with ties needs exactly one order column")
@@ -128,14 +129,20 @@ def running_aggregates(
     if keys and hot_rows is None:
         return _finish(_plain(d, kcols, order, aggregates, frame))
     if not keys:
-        row = d.agg(*stats).first()
-        width = _width(row["_cnt"], row["_lo"], row["_hi"], bucket_micros, bucket_rows)
+        if bucket_rows is None:
+            width = bucket_micros
+        else:
+            row = d.agg(*stats).first()
+            width = _width(row["_cnt"], row["_lo"], row["_hi"], bucket_micros, bucket_rows)
         d = d.withColumn("_b", floor_div(t, width))
         return _finish(_bucketed(d, kcols, order, aggregates, frame))
     hot = d.groupBy(*kcols).agg(*stats).where(F.col("_cnt") > F.lit(hot_rows))
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    even = F.floor(span * F.lit(float(bucket_rows)) / F.col("_cnt"))
-    width = F.greatest(F.lit(1), F.least(F.lit(float(bucket_micros)), even)).cast("long")
+    if bucket_rows is None:
+        width = F.lit(bucket_micros).cast("long")
+    else:
+        even = F.floor(span * F.lit(float(bucket_rows)) / F.col("_cnt"))
+        width = F.greatest(F.lit(1), F.least(F.lit(float(bucket_micros)), even)).cast("long")
     hot = hot.select(*kcols, width.alias("_width")).persist()
     n_hot = hot.count()
     if n_hot == 0:
