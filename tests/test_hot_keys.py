@@ -67,3 +67,17 @@ def test_narrow_buckets_agree_with_plain_window(spark, odd, frame):
 
     # one row per bucket on average: the bucketed path with as many buckets as it can get
     assert_same(make(ALL_HOT, 1).toPandas(), make(NONE_HOT, 1).toPandas())
+
+
+@pytest.mark.parametrize("frame", ["before", "ties"])
+def test_keyless_scan_with_split_buckets(spark, odd, frame):
+    """No key at all, buckets sized to hold two rows and split again where they hold more:
+    the same as one window over everything (a constant key, never treated as hot)."""
+    from tidemark.operators.prefix import Running, running_aggregates
+
+    w = read_orders(spark, odd, "web").withColumn("_all", F.lit(1))
+    order = ["event_time"] if frame == "ties" else ["arrival_time", "order_id"]
+    aggs = [Running("m", "max", F.col("event_time")), Running("s", "sum", F.col("amount").cast("long"))]
+    split = running_aggregates(w, [], order, 3_600_000_000, aggs, frame, bucket_rows=2)
+    whole = running_aggregates(w, ["_all"], order, 3_600_000_000, aggs, frame, hot_rows=NONE_HOT)
+    assert_same(split.select("order_id", "m", "s").distinct().toPandas(), whole.select("order_id", "m", "s").distinct().toPandas())

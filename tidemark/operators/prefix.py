@@ -23,7 +23,9 @@ table (at most rows / hot_rows keys) that is broadcast after a size check.
 Bucket width adapts to each hot key: the same aggregate that counts a key's rows finds
 its time span, and the width is chosen so that a bucket holds about
 ``bucket_rows`` of the key's rows on average (never wider than ``bucket_micros``).  A key
-with a third of all rows is thus cut into proportionally more, narrower buckets.
+with a third of all rows is thus cut into proportionally more, narrower buckets.  A
+bucket that still holds several times its share (a burst inside a short time range) is
+split once more by its own density, so a hot bucket is spread over several tasks too.
 """
 
 from __future__ import annotations
@@ -130,12 +132,13 @@ def running_aggregates(
         return _finish(_plain(d, kcols, order, aggregates, frame))
     if not keys:
         if bucket_rows is None:
-            width = bucket_micros
+            width, largest = bucket_micros, 0
         else:
             row = d.agg(*stats).first()
             width = _width(row["_cnt"], row["_lo"], row["_hi"], bucket_micros, bucket_rows)
+            largest = row["_cnt"] or 0
         d = d.withColumn("_b", floor_div(t, width))
-        return _finish(_bucketed(d, kcols, order, aggregates, frame))
+        return _finish(_bucketed(d, kcols, order, aggregates, frame, bucket_rows, largest))
     hot = d.groupBy(*kcols).agg(*stats).where(F.col("_cnt") > F.lit(hot_rows))
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     if bucket_rows is None:
@@ -143,8 +146,9 @@ def running_aggregates(
     else:
         even = F.floor(span * F.lit(float(bucket_rows)) / F.col("_cnt"))
         width = F.greatest(F.lit(1), F.least(F.lit(float(bucket_micros)), even)).cast("long")
-    hot = hot.select(*kcols, width.alias("_width")).persist()
-    n_hot = hot.count()
+    hot = hot.select(*kcols, width.alias("_width"), "_cnt").persist()
+    n_hot, largest = hot.agg(F.count(F.lit(1)), F.max("_cnt")).first()
+    hot = hot.drop("_cnt")
     if n_hot == 0:
         hot.unpersist()
         return _finish(_plain(d, kcols, order, aggregates, frame))
@@ -152,7 +156,7 @@ def running_aggregates(
     tagged = d.join(hot_side, on=kcols, how="left")
     cold = _plain(tagged.where(F.col("_width").isNull()), kcols, order, aggregates, frame)
     warm = tagged.where(F.col("_width").isNotNull()).withColumn("_b", floor_div(t, F.col("_width")))
-    warm = _bucketed(warm, kcols, order, aggregates, frame).drop("_b")
+    warm = _bucketed(warm, kcols, order, aggregates, frame, bucket_rows, largest).drop("_b")
     return _finish(cold.drop("_width").unionByName(warm.drop("_width")))
 
 
@@ -176,23 +180,50 @@ def _finish(out: DataFrame) -> DataFrame:
     return out.drop(*helper)
 
 
-def _bucketed(d: DataFrame, kcols, order, aggregates, frame) -> DataFrame:
+# a bucket holding more than this many times its target rows is split again
+SPLIT_FACTOR = 4
+
+
+def _split_hot_buckets(d: DataFrame, kcols, order, bucket_rows: int | None, largest: int) -> DataFrame:
+    """Add ``_s``, a sub-bucket that splits any bucket holding more than
+    ``SPLIT_FACTOR * bucket_rows`` rows into intervals of its own average density; 0 in
+    all other buckets.  (bucket, sub-bucket) still follows the order.  Skipped when no
+    group has enough rows to fill such a bucket."""
+    if bucket_rows is None or largest <= SPLIT_FACTOR * bucket_rows:
+        return d.withColumn("_s", F.lit(0).cast("long"))
+    t = F.unix_micros(F.col(order[0]))
+    stats = d.groupBy(*kcols, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    dense = stats.where(F.col("_n") > F.lit(SPLIT_FACTOR * bucket_rows))
+    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    sub = F.greatest(F.lit(1.0), F.floor(span * F.lit(float(bucket_rows)) / F.col("_n"))).cast("long")
+    dense = dense.select(*kcols, "_b", sub.alias("_sw")).persist()
+    n_dense = dense.count()
+    if n_dense == 0:
+        return d.withColumn("_s", F.lit(0).cast("long"))
+    side = F.broadcast(dense) if n_dense <= HOT_KEYS_BROADCAST_LIMIT else dense
+    tagged = d.join(side, on=[*kcols, "_b"], how="left")
+    return tagged.withColumn("_s", F.coalesce(floor_div(t, F.col("_sw")), F.lit(0).cast("long"))).drop("_sw")
+
+
+def _bucketed(d: DataFrame, kcols, order, aggregates, frame, bucket_rows: int | None = None, largest: int = 0) -> DataFrame:
     values = [F.col(o) for o in order]
-    partials = d.groupBy(*kcols, "_b").agg(*[_agg(a.kind, F.col(f"_v_{a.name}")).alias(f"_p_{a.name}") for a in aggregates])
-    prior_w = Window.partitionBy(*kcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    d = _split_hot_buckets(d, kcols, order, bucket_rows, largest)
+    parts = ["_b", "_s"]
+    partials = d.groupBy(*kcols, *parts).agg(*[_agg(a.kind, F.col(f"_v_{a.name}")).alias(f"_p_{a.name}") for a in aggregates])
+    prior_w = Window.partitionBy(*kcols).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
     prior = partials.select(
         *kcols,
-        "_b",
+        *parts,
         *[_agg(a.kind, F.col(f"_p_{a.name}")).over(prior_w).alias(f"_q_{a.name}") for a in aggregates],
     )
 
-    joined = d.join(prior, on=[*kcols, "_b"], how="inner")
-    inner_w = _frame(Window.partitionBy(*kcols, "_b"), values, frame)
+    joined = d.join(prior, on=[*kcols, *parts], how="inner")
+    inner_w = _frame(Window.partitionBy(*kcols, *parts), values, frame)
     out = joined
     for a in aggregates:
         inner = _agg(a.kind, F.col(f"_v_{a.name}")).over(inner_w)
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"_q_{a.name}"), inner))
-    return out.drop(*[f"_q_{a.name}" for a in aggregates])
+    return out.drop(*[f"_q_{a.name}" for a in aggregates], "_s")
 
 
 def time_bucket(ts: str | Column, size_micros: int) -> Column:
