@@ -71,11 +71,11 @@ class BufferedAsOfJoin:
         write_slice(versions_new, f"{self.folder}/versions", batch_id)
         state = VersionedTable(spark, f"{self.folder}/pending")
         marks = VersionedTable(spark, f"{self.folder}/watermark")
-        prev = state.latest_version(before=batch_id)
+        earlier = state.read_latest(before=batch_id)
         pending = batch.where(F.col("_side") == "fact").select("_fact.*")
-        if prev is not None:
-            pending = state.read(prev).unionByName(pending)
-        seen = _scalar(marks.read(marks.latest_version(before=batch_id)), "max_time")
+        if earlier is not None:
+            pending = earlier.unionByName(pending)
+        seen = _scalar(marks.read_latest(before=batch_id), "max_time")
         newest = versions_new.agg(F.max("version_time").alias("m")).first()["m"]
         top = max([t for t in (seen, newest) if t is not None], default=None)
         versions_so_far = read_slices(spark, f"{self.folder}/versions", self.version_schema)
@@ -133,10 +133,10 @@ class StreamRecordHighs:
         pending_t = VersionedTable(spark, f"{self.folder}/pending")
         best_t = VersionedTable(spark, f"{self.folder}/best")
         marks = VersionedTable(spark, f"{self.folder}/watermark")
-        prev = pending_t.latest_version(before=batch_id)
-        pending = batch if prev is None else pending_t.read(prev).unionByName(batch)
-        best = best_t.read(best_t.latest_version(before=batch_id))
-        seen = _scalar(marks.read(marks.latest_version(before=batch_id)), "max_time")
+        earlier = pending_t.read_latest(before=batch_id)
+        pending = batch if earlier is None else earlier.unionByName(batch)
+        best = best_t.read_latest(before=batch_id)
+        seen = _scalar(marks.read_latest(before=batch_id), "max_time")
         newest = batch.agg(F.max(self.time).alias("m")).first()["m"]
         top = max([t for t in (seen, newest) if t is not None], default=None)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
@@ -157,7 +157,7 @@ class StreamRecordHighs:
         best_t = VersionedTable(spark, f"{self.folder}/best")
         last = pending_t.latest_version()
         if last is not None:
-            write_slice(self._judge(pending_t.read(last), best_t.read(best_t.latest_version())), f"{self.folder}/output", FLUSH_SLICE)
+            write_slice(self._judge(pending_t.read(last), best_t.read_latest()), f"{self.folder}/output", FLUSH_SLICE)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

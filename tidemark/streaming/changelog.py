@@ -47,7 +47,7 @@ class ChangelogStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = VersionedTable(spark, f"{self.folder}/state")
-        prev = state.read(state.latest_version(before=batch_id))
+        prev = state.read_latest(before=batch_id)
         rows = batch.where(F.col(self.value).isNotNull()).persist()
         if prev is not None:
             rows_in = _null_safe_join(rows, prev, self.keys, "left")

@@ -32,7 +32,7 @@ class LateUpdatingTotals:
         spark = batch.sparkSession
         checkpoint_root(spark)
         maxima = VersionedTable(spark, f"{self.folder}/max")
-        prev = maxima.read(maxima.latest_version(before=batch_id))
+        prev = maxima.read_latest(before=batch_id)
         judged = mark_late(batch, self.window, self.delay, keys=[self.key], bucket="1 hour")
         if prev is not None:
             judged = judged.join(F.broadcast(prev.withColumnRenamed("max_time", "_carried")), self.key, "left")

@@ -35,27 +35,40 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """Highest committed version (below ``before``, if given)."""
+    def _latest(self, before: int | None = None):
+        """Ledger row of the highest committed version (below ``before``), or None."""
         led = self.ledger()
         if led is None:
             return None
         if before is not None:
             led = led.where(F.col("version") < before)
-        row = led.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        rows = led.orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Highest committed version (below ``before``, if given)."""
+        row = self._latest(before)
+        return None if row is None else int(row["version"])
 
     def applied(self, slice_id: int) -> bool:
         led = self.ledger()
         return led is not None and led.where(F.col("slice_id") == slice_id).limit(1).count() > 0
 
+    def _read_entry(self, row) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(row["schema"]))
+        full = T.StructType([*schema.fields, T.StructField("_v", T.LongType())])
+        return self.spark.read.schema(full).parquet(self._data).where(F.col("_v") == row["version"]).drop("_v")
+
     def read(self, version: int | None) -> DataFrame | None:
         if version is None:
             return None
-        row = self.ledger().where(F.col("version") == version).select("schema").first()
-        schema = T.StructType.fromJson(json.loads(row["schema"]))
-        full = T.StructType([*schema.fields, T.StructField("_v", T.LongType())])
-        return self.spark.read.schema(full).parquet(self._data).where(F.col("_v") == version).drop("_v")
+        row = self.ledger().where(F.col("version") == version).select("version", "schema").first()
+        return self._read_entry(row)
+
+    def read_latest(self, before: int | None = None) -> DataFrame | None:
+        """The highest committed version below ``before`` (one small ledger query)."""
+        row = self._latest(before)
+        return None if row is None else self._read_entry(row)
 
     def commit(self, df: DataFrame, version: int, slice_id: int) -> None:
         (

@@ -35,7 +35,7 @@ class KeyedUpsert:
         if table.applied(slice_id):
             return False
         latest = table.latest_version()
-        current = table.read(latest)
+        current = table.read_latest()
         part = self.summarize(slice_df)
         both = part if current is None else current.unionByName(part)
         table.commit(self.combine(both), (latest or 0) + 1, slice_id)
@@ -50,7 +50,7 @@ class KeyedUpsert:
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         table = VersionedTable(spark, f"{self.folder}/table")
-        return table.read(table.latest_version())
+        return table.read_latest()
 
 
 def totals_upsert(folder: str, keys: list[str], value: str) -> KeyedUpsert:
