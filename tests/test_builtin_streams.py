@@ -153,3 +153,20 @@ def test_stream_sql_over_watermarked_view(spark, small, scratch):
     o, _ = streams(spark, small, scratch)
     got = run(spark, stream_distinct_products_sql(o), f"{scratch}/q").where(~F.col("user_id").eqNullSafe(MARKER_USER))
     assert_same(got.toPandas(), windows.distinct_products_5min(spark, small).toPandas())
+
+
+def test_buffered_enrichment_by_handle_equals_batch(spark, small, scratch):
+    from tidemark.plans.profiles import enrich_age_event_time
+    from tidemark.streaming.buffered import BufferedAsOfJoin
+
+    cols = ["order_id", "user_handle", "product", "amount", "event_time"]
+    o = stream_table(spark, feed_folder(f"{small}/web_orders.parquet", f"{scratch}/o", "event_time"), ORDER_SCHEMA, 1)
+    v = stream_table(spark, feed_folder(f"{small}/user_versions.parquet", f"{scratch}/v", "version_time"), USER_VERSION_SCHEMA, 1)
+    job = BufferedAsOfJoin(f"{scratch}/job", "user_handle", "event_time", "handle", ["age"], delay="1 second", how="left")
+    q = job.start(BufferedAsOfJoin.tag_sides(o.select(*cols), v), f"{scratch}/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    job.flush(spark)
+    age = F.when(F.col("_version").isNotNull(), F.col("_version.age")).otherwise(F.lit(0)).cast("int")
+    got = job.result(spark).select(*cols, age.alias("age"))
+    assert_same(got.toPandas(), enrich_age_event_time(spark, small).toPandas())

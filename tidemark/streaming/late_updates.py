@@ -31,6 +31,7 @@ class LateUpdatingTotals:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         maxima = VersionedTable(spark, f"{self.folder}/max")
         prev = maxima.read_latest(before=batch_id)
         judged = mark_late(batch, self.window, self.delay, keys=[self.key], bucket="1 hour")
@@ -50,6 +51,7 @@ class LateUpdatingTotals:
             bmax = bmax.unionByName(prev).groupBy(self.key).agg(F.max("max_time").alias("max_time"))
         maxima.commit(bmax, batch_id, batch_id)
         kept.unpersist()
+        batch.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
