@@ -35,12 +35,23 @@ FLUSH_SLICE = -1
 
 
 def _scalar(df: DataFrame | None, column: str):
+    """The single value of ``column`` in a one-row state table, or None."""
     if df is None:
         return None
     row = df.first()
     return None if row is None else row[column]
 
 
+def _max_micros(df: DataFrame, column: str) -> int | None:
+    """Greatest ``column`` as epoch microseconds: carried through the driver as a number,
+    so no local time zone ever touches it."""
+    return df.agg(F.max(F.unix_micros(F.col(column))).alias("m")).first()["m"]
+
+
+def _watermark(top_micros: int, delay: str) -> F.Column:
+    return shift(F.timestamp_micros(F.lit(top_micros)), "-" + delay)
+
+
 class BufferedAsOfJoin:
     """Temporal join of a fact stream to a version stream, facts held until the versions
     have passed their time.  Feed it ``tag_sides(facts, versions)``."""
@@ -76,18 +87,18 @@ class BufferedAsOfJoin:
         if earlier is not None:
             pending = earlier.unionByName(pending)
         seen = _scalar(marks.read_latest(before=batch_id), "max_time")
-        newest = versions_new.agg(F.max("version_time").alias("m")).first()["m"]
+        newest = _max_micros(versions_new, "version_time")
         top = max([t for t in (seen, newest) if t is not None], default=None)
         versions_so_far = read_slices(spark, f"{self.folder}/versions", self.version_schema)
         if top is not None:
-            wm = shift(F.lit(top).cast("timestamp"), "-" + self.delay)
+            wm = _watermark(top, self.delay)
             ready = pending.where(F.col(self.fact_time) <= wm)
             waiting = pending.where(~(F.col(self.fact_time) <= wm))
             write_slice(self._join(ready, versions_so_far), f"{self.folder}/output", batch_id)
         else:
             waiting = pending
         state.commit(waiting, batch_id, batch_id)
-        marks.commit(spark.createDataFrame([(top,)], "max_time timestamp"), batch_id, batch_id)
+        marks.commit(spark.createDataFrame([(top,)], "max_time long"), batch_id, batch_id)
         batch.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
@@ -137,11 +148,11 @@ class StreamRecordHighs:
         pending = batch if earlier is None else earlier.unionByName(batch)
         best = best_t.read_latest(before=batch_id)
         seen = _scalar(marks.read_latest(before=batch_id), "max_time")
-        newest = batch.agg(F.max(self.time).alias("m")).first()["m"]
+        newest = _max_micros(batch, self.time)
         top = max([t for t in (seen, newest) if t is not None], default=None)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
         if top is not None:
-            wm = shift(F.lit(top).cast("timestamp"), "-" + self.delay)
+            wm = _watermark(top, self.delay)
             ready = pending.where(F.col(self.time) <= wm)
             waiting = pending.where(~(F.col(self.time) <= wm))
             write_slice(self._judge(ready, best), f"{self.folder}/output", batch_id)
@@ -149,7 +160,7 @@ class StreamRecordHighs:
         else:
             waiting = pending
         pending_t.commit(waiting, batch_id, batch_id)
-        marks.commit(spark.createDataFrame([(top,)], "max_time timestamp"), batch_id, batch_id)
+        marks.commit(spark.createDataFrame([(top,)], "max_time long"), batch_id, batch_id)
         pending.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
