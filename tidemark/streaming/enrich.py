@@ -10,6 +10,7 @@ next micro-batch (a stream-static join would keep the snapshot it started with).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,8 +45,17 @@ class ArrivalEnrichment:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         dim = spark.read.schema(USER_VERSION_SCHEMA).parquet(self.dimension)
+        # only versions of handles in this micro-batch, known by its last arrival, take part:
+        # the as-of scan grows with the batch, not with the dimension
+        last = batch.agg(F.max(F.unix_micros("arrival_time")).alias("m")).first()["m"]
+        if last is not None:
+            dim = dim.where(F.col("version_time") <= F.timestamp_micros(F.lit(last)))
+        handles = batch.select(F.col("user_handle").alias("handle")).where(F.col("handle").isNotNull()).distinct()
+        dim = dim.join(handles, "handle", "left_semi")
         write_slice(enrich_on_arrival(batch, dim), self.output, batch_id)
+        batch.unpersist()
 
     def start(self, orders: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = orders.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
