@@ -33,7 +33,9 @@ def normalize(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(s):
             df[c] = s.astype("float64")
     df = df.astype(object).where(pd.notna(df), None)
-    key = lambda col: col.map(lambda x: (x is None, str(x) if x is not None else ""))
+    def key(col):
+        return col.map(lambda x: (x is None, str(x) if x is not None else ""))
+
     return df.sort_values(list(df.columns), key=key).reset_index(drop=True)
 
 

@@ -47,8 +47,11 @@ def test_keyed_lateness_paths_agree(spark, odd):
 def test_as_of_paths_agree(spark, odd):
     o = read_orders(spark, odd, "web").select("order_id", "user_id", "event_time")
     v = read_user_versions(spark, odd)
-    make = lambda h: as_of_join(o, v, "user_id", "event_time", "user_id", ["age"], how="left", hot_rows=h).select(
-        "order_id", "event_time", F.col("_version.change_seq").alias("seq"))
+
+    def make(h):
+        j = as_of_join(o, v, "user_id", "event_time", "user_id", ["age"], how="left", hot_rows=h)
+        return j.select("order_id", "event_time", F.col("_version.change_seq").alias("seq"))
+
     hot, cold = both(make)
     assert_same(hot, cold)
 

@@ -73,8 +73,11 @@ def test_late_drop_windows_equal_batch(spark, small, scratch):
 
 def test_late_drop_distinct_products_equal_batch(spark, small, scratch):
     files = split_files(f"{small}/web_orders.parquet", f"{scratch}/src")
-    agg = lambda df: df.groupBy("window_start", "window_end", "user_id").agg(
-        F.count_distinct("product").alias("distinct_products"), F.sum("amount").cast("long").alias("total"))
+
+    def agg(df):
+        return df.groupBy("window_start", "window_end", "user_id").agg(
+            F.count_distinct("product").alias("distinct_products"), F.sum("amount").cast("long").alias("total"))
+
     job = LateDropWindows(f"{scratch}/job", "5 minutes", "10 minutes", agg, ["user_id", "product", "amount"])
     run_in_two_stops(job, orders_stream(spark), files, scratch)
     job.flush(spark)
@@ -144,7 +147,10 @@ def test_current_users_upsert_stream(spark, small, scratch):
 def test_late_updating_totals_equal_batch(spark, small, scratch):
     web = split_files(f"{small}/web_orders.parquet", f"{scratch}/web")
     job = LateUpdatingTotals(f"{scratch}/job")
-    stream = lambda p: stream_table(spark, p, ORDER_SCHEMA, 1).withColumn("feed", F.lit("web"))
+
+    def stream(p):
+        return stream_table(spark, p, ORDER_SCHEMA, 1).withColumn("feed", F.lit("web"))
+
     run_in_two_stops(job, stream, web, scratch)
     expected = lateness.hourly_totals_late_updates(spark, small).where("feed = 'web'")
     assert_same(job.result(spark).select("feed", "window_start", "line_count", "total").toPandas(), expected.toPandas())
@@ -156,7 +162,10 @@ def test_arrival_enrichment_sees_profiles_added_later(spark, small, scratch):
     vin = os.path.join(scratch, "vin")
     os.makedirs(vin)
     os.link(vfiles[0], os.path.join(vin, "a.parquet"))
-    vs = lambda: stream_table(spark, vin, USER_VERSION_SCHEMA)
+
+    def vs():
+        return stream_table(spark, vin, USER_VERSION_SCHEMA)
+
     job.land_profiles(vs(), f"{scratch}/ckv").awaitTermination()
     os.link(vfiles[1], os.path.join(vin, "b.parquet"))
     job.land_profiles(vs(), f"{scratch}/ckv").awaitTermination()
