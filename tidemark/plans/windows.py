@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ GROUP BY window(event_time, '5 minutes'), user_id
 
 def distinct_products_5min_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """``distinct_products_5min`` written as SQL over a temp view of the web feed."""
-    view = "web_orders_view"
+    view = f"web_orders_{uuid.uuid4().hex[:8]}"
     read_orders(spark, data_dir, "web").createOrReplaceTempView(view)
     return spark.sql(DISTINCT_PRODUCTS_SPARK_SQL.format(view=view))
 
