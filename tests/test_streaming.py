@@ -171,3 +171,15 @@ def test_arrival_enrichment_sees_profiles_added_later(spark, small, scratch):
     job.land_profiles(vs(), f"{scratch}/ckv").awaitTermination()
     job.start(stream_table(spark, f"{small}/web_orders.parquet", ORDER_SCHEMA), f"{scratch}/cko").awaitTermination()
     assert_same(job.result(spark).toPandas(), profiles.enrich_age_on_arrival(spark, small).toPandas())
+
+
+def test_stream_ingest_jobs_on_odd_tables(spark, data_root):
+    from tests.compare import duck
+    from tidemark.plans.ingest import STREAM_INGEST_WEB_ORDERS_SQL
+    from tidemark.plans.records import STREAM_INGEST_PROFILE_BATCHES_SQL
+    from tidemark.streaming import jobs
+
+    odd = os.path.join(data_root, "odd")
+    con = duck(odd)
+    assert_same(jobs.stream_ingest_profile_batches(spark, odd).toPandas(), con.execute(STREAM_INGEST_PROFILE_BATCHES_SQL).df())
+    assert_same(jobs.stream_ingest_web_orders(spark, odd).toPandas(), con.execute(STREAM_INGEST_WEB_ORDERS_SQL).df())
