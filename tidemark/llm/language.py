@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.chars import IS_LETTER, Characters, characters_of
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import id_and, read_table
 from tidemark.llm.words import pieces
 
 BUCKETS = 1 << 15  # trigram table per language
@@ -144,7 +144,6 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
     or has no letter is ``und`` with score 0 and no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    id_type = docs.schema[id_column].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = [*shared.value.languages, UNDETERMINED]
@@ -178,7 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
             )
 
     rows = docs.select(F.col(id_column).alias("id"), "text").mapInArrow(
-        predict, f"id {id_type}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
+        predict, id_and(docs, id_column, "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
     )
     return rows.withColumnRenamed("id", id_column)
 

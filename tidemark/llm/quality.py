@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import id_and, read_table
 from tidemark.llm.words import BLANKS, mixed, pieces, runs_of, words_of
 
 BUCKETS = 1 << 16  # size of the model, whatever the corpus
@@ -105,7 +105,6 @@ def quality_scores(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id
 
     Null and empty texts have zero for all measures and score 0.
     """
-    id_type = docs.schema[id_column].dataType.simpleString()
     table = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +122,7 @@ def quality_scores(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id
             yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns], ["id", *names])
 
     names = [part.split()[0] for part in MEASURES.split(", ")]
-    rows = docs.select(F.col(id_column).alias("id"), "text").mapInArrow(measure, f"id {id_type}, {MEASURES}")
+    rows = docs.select(F.col(id_column).alias("id"), "text").mapInArrow(measure, id_and(docs, id_column, MEASURES))
     return rows.withColumnRenamed("id", id_column)
 
 

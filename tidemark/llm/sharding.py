@@ -26,12 +26,12 @@ def _by_node(values: dict[int, float]) -> Column:
     return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("node"))
 
 
-def _cut_bins(rows: DataFrame, key: str, goals: dict[int, float]) -> dict[int, tuple[int, float]]:
-    """Per node, the bin of ``key`` in which the running bytes reach the goal, and the bytes before it."""
+def _cut_bins(rows: DataFrame, key: str, goals: dict[int, float]) -> dict[int, tuple[int, float, float]]:
+    """Per node, the bin of ``key`` in which the running bytes reach the goal, the bytes before it and in it."""
     upto = Window.partitionBy("node").orderBy(key)
     sums = rows.groupBy("node", key).agg(F.sum("size").alias("size")).withColumn("upto", F.sum("size").over(upto))
     reached = sums.where(F.col("upto") >= _by_node(goals)).groupBy("node").agg(F.min(F.struct("upto", key, "size")).alias("cut"))
-    return {r["node"]: (r["cut"][key], r["cut"]["upto"] - r["cut"]["size"]) for r in reached.collect()}
+    return {r["node"]: (r["cut"][key], r["cut"]["upto"] - r["cut"]["size"], r["cut"]["size"]) for r in reached.collect()}
 
 
 def shard_by_metadata(rows: DataFrame, dimensions: list[str], shards: int = SHARDS) -> DataFrame:
@@ -61,13 +61,14 @@ def shard_by_metadata(rows: DataFrame, dimensions: list[str], shards: int = SHAR
         same = F.lit(True)
         for key in ("first", "second", "third"):
             found = _cut_bins(undecided, key, goals)
-            at = _by_node({node: b for node, (b, _) in found.items()})
+            at = _by_node({node: b for node, (b, _, _) in found.items()})
             left = left | (same & (F.col(key) < at))
             same = same & (F.col(key) == at)
             undecided = undecided.where(F.col(key) == at)
-            goals = {node: goals[node] - before for node, (_, before) in found.items()}
+            goals = {node: goals[node] - before for node, (_, before, _) in found.items()}
         children = {node: 2 * node + 1 for node in cut}
-        side = F.when(left | same, 0).otherwise(1)
+        nearer = [node for node, (_, _, size) in found.items() if 2 * goals[node] >= size]  # with the last bin on the left
+        side = F.when(left | (same & F.col("node").isin(nearer)), 0).otherwise(1)
         moved = F.when(F.col("node").isin(list(cut)), _by_node(children) + side).otherwise(F.col("node"))
         rows = kept(placed.withColumn("node", moved.cast("int")).drop("first"), "sharding")
         for node, n in cut.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tidemark.session import fresh_folder
 
@@ -21,3 +22,8 @@ def kept(df: DataFrame, job: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def id_and(docs: DataFrame, id_column: str, others: str) -> StructType:
+    """A schema of ``id``, typed like the id column, and the columns of a DDL string."""
+    return StructType([StructField("id", docs.schema[id_column].dataType), *StructType.fromDDL(others).fields])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.chars import IS_SPACE, Characters, characters_of
 from tidemark.llm.language import held_out_fold
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import id_and, read_table
 from tidemark.llm.words import pieces
 
 SAMPLE_PER_CLASS = 8_000  # labelled texts that learning reads at most of either class
@@ -146,7 +146,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     Null and empty texts get the score of a text without any known n-gram.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    id_type = docs.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.weights
@@ -155,7 +154,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
             margin = np.bincount(text, weights[bucket], len(piece)) + shared.value.intercept
             yield pa.RecordBatch.from_arrays([piece["id"], pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))], ["id", "score"])
 
-    return docs.select(F.col(id_column).alias("id"), "text").mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_column)
+    return docs.select(F.col(id_column).alias("id"), "text").mapInArrow(score, id_and(docs, id_column, "score double")).withColumnRenamed("id", id_column)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
