@@ -3,7 +3,8 @@
 Each document's set of shingle hashes fills ``REGISTERS`` buckets.  A bucket keeps its smallest hash
 as the count of leading zeros and a few mantissa bits, 16 bits in all.  Documents whose registers
 agree on a whole band become candidates; the share of agreeing registers, corrected for chance
-collisions, estimates their similarity; the full sets decide.
+collisions, estimates their similarity; the full sets decide.  Between the two stands a parity sketch:
+bits that differ are never more than the shingles that differ, so it rules pairs out without error.
 
 Copies with equal sets are one class from the start, so only one of them is compared.  Candidates
 are first compared with the first document of their bucket, which settles groups of near copies at
@@ -28,6 +29,7 @@ from tidemark.llm.words import mixed, pieces, runs_of, words_of
 REGISTERS = 256
 MANTISSA_BITS = 10
 BANDS, BAND_REGISTERS = 42, 6  # misses a pair of similarity 0.8 three times in a million
+PARITY_BITS = 2048
 SLACK = 0.13  # standard error of an estimate at 0.8 is 0.03
 
 _PROBES = np.random.default_rng(77).integers(0, REGISTERS, (4096, REGISTERS))
@@ -84,6 +86,12 @@ def _bits(filled: np.ndarray) -> np.ndarray:
     return np.concatenate(planes, axis=1)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` bits, whether an odd number of shingles falls on it."""
+    counts = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
 
@@ -100,10 +108,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             sets = [_shingles(found.hashes[a:b], words) for a, b in zip(found.first, found.first[1:])]
             filled = _filled(np.stack([_registers(s) for s in sets]))
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            columns = [piece["id"], pa.array([len(s) for s in sets]), pa.array(digests), _lists(_bands(filled)), _lists(_bits(filled))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "bands", "bits"])
+            columns = [piece["id"], pa.array([len(s) for s in sets]), pa.array(digests), _lists(_bands(filled)), _lists(_bits(filled)), _lists(np.stack([_parity(s) for s in sets]))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "bands", "bits", "parity"])
 
-    return docs.mapInArrow(sketch, f"id {_id_type(docs)}, n_shingles long, digest binary, bands array<long>, bits array<long>")
+    return docs.mapInArrow(sketch, f"id {_id_type(docs)}, n_shingles long, digest binary, bands array<long>, bits array<long>, parity array<long>")
 
 
 def _id_type(docs: DataFrame) -> str:
@@ -117,6 +125,12 @@ def _estimate(a: str, b: str) -> Column:
     return 1 - unequal / REGISTERS / 0.75
 
 
+def _possible(a: str, b: str, percent: int) -> Column:
+    """False only if the sets differ in too many shingles to be similar enough."""
+    differing = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
 
@@ -161,9 +175,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     members = kept(banded.join(shared, "band").select("band", "id", "leader"), "near-duplicates")
     ids = members.select("id").distinct()
     sets = kept(_full_sets(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), words), "near-duplicates")
-    bits = kept(firsts.join(ids, "id", "left_semi").select("id", "bits"), "near-duplicates")
+    bits = kept(firsts.join(ids, "id", "left_semi").select("id", "n_shingles", "bits", "parity"), "near-duplicates")
 
-    alike = _estimate("x", "y") >= percent / 100 - SLACK
+    alike = (_estimate("x", "y") >= percent / 100 - SLACK) & _possible("x", "y", percent)
     led = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     close = led.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), (F.col("b") == F.col("y.id")) & alike)
     links = kept(_confirmed(close.select("a", "b"), sets, percent), "near-duplicates")
