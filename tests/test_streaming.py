@@ -2,18 +2,22 @@
 micro-batch, stopped part way and resumed from their checkpoints: the final tables must
 equal the batch jobs over the whole table."""
 
+import datetime
 import os
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemark.plans import highs, lateness, profiles, records, windows
-from tidemark.plans.ingest import clean_orders
+from tidemark.plans.ingest import clean_orders, write_clean_orders
 from tidemark.sources.streams import stream_table
-from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, USER_VERSION_SCHEMA, read_orders, tag_feed
+from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, USER_VERSION_SCHEMA, read_if_written, read_orders, tag_feed
+from tidemark.streaming import jobs
+from tidemark.streaming.buffered import StreamRecordHighs
 from tidemark.streaming.changelog import ChangelogStream
 from tidemark.streaming.enrich import ArrivalEnrichment
 from tidemark.streaming.ingest import OrderIngest, ProfileBatchIngest
@@ -183,3 +187,31 @@ def test_stream_ingest_jobs_on_odd_tables(spark, data_root):
     con = duck(odd)
     assert_same(jobs.stream_ingest_profile_batches(spark, odd).toPandas(), con.execute(STREAM_INGEST_PROFILE_BATCHES_SQL).df())
     assert_same(jobs.stream_ingest_web_orders(spark, odd).toPandas(), con.execute(STREAM_INGEST_WEB_ORDERS_SQL).df())
+
+
+def test_late_rows_table_is_empty_when_no_row_is_late(spark, scratch):
+    """One order line cannot be late, so the side table holds no rows but has its columns."""
+    line = [(1, 7, "h", "ale", 2, datetime.datetime(2026, 3, 2), datetime.datetime(2026, 3, 2, 0, 0, 1))]
+    spark.createDataFrame(line, ORDER_SCHEMA).write.parquet(f"{scratch}/web_orders.parquet")
+    late = jobs.stream_late_rows_dropped(spark, scratch)
+    assert late.count() == 0 and "watermark" in late.columns
+
+
+def test_record_highs_wait_for_late_lines(spark, scratch):
+    """Files in arrival order, one per micro-batch; the second line is 70 hours late and still a record."""
+    day = lambda d, h=0: datetime.datetime(2026, 3, d, h)
+    rows = [(1, 7, "h", "ale", 5, day(5), day(5)), (2, 7, "h", "ale", 3, day(2, 2), day(5, 1)), (3, 7, "h", "ale", 4, day(6), day(6)), (4, 7, "h", "ale", 9, day(9), day(9))]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], ORDER_SCHEMA).write.parquet(f"{scratch}/in/part{i}")
+    job = StreamRecordHighs(f"{scratch}/job", "user_id", jobs.FEED_LATENESS)
+    for i in range(len(rows)):
+        job.process(spark.read.parquet(f"{scratch}/in/part{i}"), i)
+    job.flush(spark)
+    assert sorted(r["order_id"] for r in job.result(spark).collect()) == [1, 2, 4]
+
+
+def test_a_table_with_another_schema_is_not_taken_for_missing(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/t")
+    assert read_if_written(spark, f"{scratch}/none") is None
+    with pytest.raises(AnalysisException):
+        write_clean_orders(spark.range(1).selectExpr("id order_id", "'web' feed", "current_date() event_date"), f"{scratch}/t")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefns import duration_micros, epoch_millis, from_epoch_millis, tumble_start, window_row_time
+from tidemark.session import fresh_folder
 from tidemark.sources.tables import order_feeds, read_orders
 
 TARGET_PRODUCT = "pale-ale-6pk"
@@ -46,6 +47,13 @@ def union_filter_orders(spark: SparkSession, data_dir: str, threshold: int = 2)
     return union_filter(order_feeds(spark, data_dir), threshold)
 
 
+def union_filter_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ``union_filter_orders`` to a table of its own and return that table."""
+    path = fresh_folder(spark, "union_filter_orders")
+    union_filter_orders(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 UNION_FILTER_ORDERS_SQL = """
 SELECT 'web' AS feed, order_id, user_id, product, amount FROM web_orders WHERE amount > 2
 UNION ALL

@@ -7,6 +7,7 @@ lets Catalyst prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,19 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Only a missing folder or one without data files counts as that; any other fault is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_orders(spark: SparkSession, data_dir: str, feed: str = "web") -> DataFrame:
     """One order feed: ``feed`` is ``"web"`` or ``"store"``."""
     return _read(spark, data_dir, FEEDS[feed], ORDER_SCHEMA)

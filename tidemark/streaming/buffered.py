@@ -118,7 +118,11 @@ class BufferedAsOfJoin:
 
 
 class StreamRecordHighs:
-    """Rows equal to their key's greatest amount up to their event time, on a stream."""
+    """Rows equal to their key's greatest amount up to their event time, on a stream.
+
+    A row is judged once no row of its event time can follow, that is ``delay`` after it; rows that
+    come later than that are dropped, since later maxima would misjudge them.
+    """
 
     def __init__(self, folder: str, key: str, delay: str = "5 seconds", time: str = "event_time", value: str = "amount"):
         self.folder = folder.rstrip("/")
@@ -145,10 +149,12 @@ class StreamRecordHighs:
         best_t = VersionedTable(spark, f"{self.folder}/best")
         marks = VersionedTable(spark, f"{self.folder}/watermark")
         earlier = pending_t.read_latest(before=batch_id)
-        pending = batch if earlier is None else earlier.unionByName(batch)
         best = best_t.read_latest(before=batch_id)
         seen = _scalar(marks.read_latest(before=batch_id), "max_time")
         newest = _max_micros(batch, self.time)
+        if seen is not None:
+            batch = batch.where(F.col(self.time) > _watermark(seen, self.delay))
+        pending = batch if earlier is None else earlier.unionByName(batch)
         top = max([t for t in (seen, newest) if t is not None], default=None)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
         if top is not None:

@@ -13,7 +13,6 @@ its own rows: nothing is lost and nothing is added twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,23 +20,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.timefns import utc_date
 from tidemark.operators.records import classify_lines, split_lines
 from tidemark.plans.ingest import is_valid_order, quarantine_reason
+from tidemark.sources.tables import read_if_written
 from tidemark.streaming.state import read_slices, write_slice
 
 ORDER_COLUMNS = ["order_id", "user_id", "user_handle", "product", "amount", "event_time", "arrival_time"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _append_new(
     spark: SparkSession, df: DataFrame, path: str, keys: list[str], partition: str | None, batch_id: int
 ) -> None:
     """Write the rows of ``df`` whose ``keys`` no earlier micro-batch wrote to ``path``."""
-    existing = _read_or_none(spark, path)
+    existing = read_if_written(spark, path)
     if existing is not None:
         seen = existing.where(F.col("_batch") < batch_id).select(*keys)
         if partition:
@@ -93,7 +86,7 @@ class ProfileBatchIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(["batch_id"])
-        done = _read_or_none(spark, self.loaded)
+        done = read_if_written(spark, self.loaded)
         if done is not None:
             earlier = done.where(F.col("_batch") < batch_id).select("batch_id")
             fresh = fresh.join(earlier, "batch_id", "left_anti")

@@ -25,9 +25,13 @@ from tidemark.streaming.late_windows import LateDropWindows
 from tidemark.streaming.upserts import latest_version_upsert, totals_upsert
 
 
+FEED_LATENESS = "73 hours"  # order lines are delivered up to 72 hours after their event time
+FILES_PER_BATCH = 256  # bounds a micro-batch when many files wait
+
+
 def _orders(spark: SparkSession, data_dir: str, feed: str = "web") -> DataFrame:
     name = {"web": "web_orders", "store": "store_orders"}[feed]
-    return stream_table(spark, table_path(data_dir, name), ORDER_SCHEMA)
+    return stream_table(spark, table_path(data_dir, name), ORDER_SCHEMA, FILES_PER_BATCH)
 
 
 def _run(query) -> None:
@@ -222,7 +226,7 @@ def stream_order_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_interval_join_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and profile streams joined within 5 s, join state bounded by both watermarks."""
-    out = stream_interval_join(_orders(spark, data_dir), _versions(spark, data_dir), "5 seconds", "5 seconds")
+    out = stream_interval_join(_orders(spark, data_dir), _versions(spark, data_dir), "5 seconds", FEED_LATENESS)
     return _sink(out, fresh_folder(spark, "interval_join_5s_stream"))
 
 
@@ -242,7 +246,7 @@ def stream_record_high_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record-high lines per user on the web stream, each judged once its time is complete."""
     folder = fresh_folder(spark, "record_high_orders_stream")
     cols = ["order_id", "user_id", "product", "amount", "event_time"]
-    job = StreamRecordHighs(folder, "user_id")
+    job = StreamRecordHighs(folder, "user_id", FEED_LATENESS)
     _run(job.start(_orders(spark, data_dir).select(*cols), f"{folder}/_checkpoint"))
     job.flush(spark)
     return job.result(spark).select(*cols)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.tables import read_if_written
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -30,10 +31,7 @@ class VersionedTable:
         return f"{self.path}/ledger"
 
     def ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._ledger)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self._ledger)
 
     def _latest(self, before: int | None = None):
         """Ledger row of the highest committed version (below ``before``), or None."""
@@ -86,7 +84,14 @@ class VersionedTable:
 
 
 def write_slice(df: DataFrame, path: str, slice_id: int) -> None:
-    """Write one micro-batch's output rows as their own partition; a replay replaces them."""
+    """Write one micro-batch's output rows as their own partition; a replay replaces them.
+
+    The first slice also writes the schema beside ``path``, as empty slices leave no files to
+    read it from.
+    """
+    if read_if_written(df.sparkSession, f"{path}_schema") is None:
+        schema = df.sparkSession.createDataFrame([(json.dumps(df.schema.jsonValue()),)], "schema string")
+        schema.write.mode("overwrite").parquet(f"{path}_schema")
     (
         df.withColumn("_batch", F.lit(slice_id))
         .write.mode("overwrite")
@@ -97,8 +102,8 @@ def write_slice(df: DataFrame, path: str, slice_id: int) -> None:
 
 
 def read_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All slices written to ``path``; pass ``schema`` when every slice may be empty."""
+    """All slices written to ``path``; without any row the table is empty."""
     if schema is None:
-        return spark.read.parquet(path).drop("_batch")
+        schema = T.StructType.fromJson(json.loads(spark.read.parquet(f"{path}_schema").first()["schema"]))
     full = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
     return spark.read.schema(full).parquet(path).drop("_batch")
