@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import id_and, read_table
 from tidemark.llm.words import BLANKS, mixed, pieces, runs_of, words_of
 
+TRUSTED_ROWS = 20_000  # trusted documents that the target model learns from at most
 BUCKETS = 1 << 16  # size of the model, whatever the corpus
 THRESHOLD = -0.12  # nats per n-gram
 PRIOR = 10.0  # occurrences added to both the seen and the expected count; rare n-grams stay near 0
@@ -133,9 +134,14 @@ def with_verdict(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all documents against those whose quality label is 1."""
+    """Judge all documents against those whose quality label is 1.
+
+    The raw corpus is counted whole.  Of the trusted documents the first ``TRUSTED_ROWS`` by a hash
+    of their id are used, so their ids can be sent to every task and no text is moved.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.join(good, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("trusted", F.lit(True))
+    marked = docs.join(F.broadcast(good), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     scored = with_verdict(quality_scores(docs, log_ratios(marked)))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
