@@ -31,7 +31,8 @@ from tidemark.llm.words import pieces
 # White space as Unicode defines it; the pattern's \s, spelled out because libraries differ on it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-CACHED_CHUNKS = 400_000  # chunks whose ids a worker remembers before it starts anew
+PIECE_BYTES = 1 << 20  # ids and strings of a piece take many times its size
+CACHED_CHUNKS = 150_000  # chunks whose ids a worker remembers before it starts anew
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
@@ -152,7 +153,7 @@ def _added(df: DataFrame, column: str, source: str, convert) -> DataFrame:
     """``df`` with a binary ``column`` that ``convert`` makes from a batch of ``source``; all columns stay."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, source):
+        for piece in pieces(batches, source, PIECE_BYTES):
             made = pa.array(convert(piece[source].to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*piece.columns, made], [*piece.schema.names, column])
 

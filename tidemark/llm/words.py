@@ -35,14 +35,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold about ``PIECE_BYTES`` at most.
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts hold about ``most`` bytes.
 
     A longer single text forms a batch of its own; no text is cut.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(sizes)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
