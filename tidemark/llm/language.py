@@ -20,6 +20,7 @@ from tidemark.llm.chars import IS_LETTER, Characters, characters_of
 from tidemark.llm.tables import id_and, read_table
 from tidemark.llm.words import pieces
 
+PIECE_BYTES = 2 << 20  # the arrays of a piece take many times its size
 BUCKETS = 1 << 15  # trigram table per language
 SWITCH_PENALTY = 12.0  # nats that a change of language costs
 MIN_SCRIPT_SHARE = 0.01  # of a language's letters, for the script to make it a candidate
@@ -65,7 +66,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram counts per language; letters per script follow in the buckets from ``BUCKETS`` on."""
     size = BUCKETS + len(SCRIPTS)
     counts: dict[str, np.ndarray] = {}
-    for piece in pieces(batches):
+    for piece in pieces(batches, most=PIECE_BYTES):
         chars = characters_of(piece["text"])
         grams = _trigrams(chars)
         ends = np.searchsorted(grams.at, np.append(chars.text_at, len(chars.codes)))
@@ -84,7 +85,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    log_prob: np.ndarray  # by bucket and language
+    log_prob: np.ndarray  # by language and bucket
     barred: np.ndarray  # by script and language: 0 for candidates, a prohibitive score for others
 
 
@@ -101,7 +102,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     grams, letters = table[:BUCKETS] + SMOOTHING, table[BUCKETS:]
     candidate = letters >= MIN_SCRIPT_SHARE * np.maximum(letters.sum(0), 1)
     candidate |= ~candidate.any(1, keepdims=True)  # a script that nobody was seen in excludes nobody
-    return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32), np.where(candidate, 0, -1e4).astype(np.float32))
+    return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32).T.copy(), np.where(candidate, 0, -1e4).astype(np.float32))
 
 
 def _viterbi(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -147,7 +148,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = [*shared.value.languages, UNDETERMINED]
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=PIECE_BYTES):
             chars = characters_of(piece["text"])
             grams = _trigrams(chars)
             n = len(piece)
@@ -155,7 +156,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
                 none = pa.array([[]] * n, SPANS)
                 yield pa.RecordBatch.from_arrays([piece["id"], pa.array([UNDETERMINED] * n), pa.array([0.0] * n), none], FIELDS)
                 continue
-            scores = np.add.reduceat(shared.value.log_prob[grams.buckets], grams.word_starts) + shared.value.barred[grams.scripts]
+            scores = shared.value.barred[grams.scripts]
+            for number, log_prob in enumerate(shared.value.log_prob):
+                scores[:, number] += np.add.reduceat(log_prob[grams.buckets], grams.word_starts)
             starts = grams.at[grams.word_starts]
             letters = np.diff(np.append(grams.word_starts, len(grams.at)))
             first = np.searchsorted(starts, np.append(chars.text_at, len(chars.codes)))
