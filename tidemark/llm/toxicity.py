@@ -22,6 +22,7 @@ from tidemark.llm.tables import id_and, read_table
 from tidemark.llm.words import pieces
 
 SAMPLE_PER_CLASS = 8_000  # labelled texts that learning reads at most of either class
+PIECE_BYTES = 2 << 20  # a piece's n-grams take many times its size
 ORDERS = (4, 5, 6)
 BUCKETS = 1 << 20
 MIN_Z = 2.0  # an n-gram is a feature if its log ratio exceeds this many standard errors
@@ -75,23 +76,35 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found // BUCKETS, found % BUCKETS
 
 
-def _fit(texts: np.ndarray, values: np.ndarray, features: np.ndarray, labels: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
-    """Weighted logistic regression by accelerated gradient steps; the last coefficient is the intercept."""
-    coefficients = momentum = np.zeros(size + 1)
-    squares = np.bincount(texts, values**2, len(labels)) + 1
+def _fit(texts: list[tuple[np.ndarray, np.ndarray]], ratio: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weighted logistic regression by accelerated gradient steps; the last coefficient is the intercept.
+
+    ``texts`` holds pieces of the sample: the features of its texts, one text after the other, and
+    where each text begins.  Only these numbers are kept; a step works on one piece at a time.
+    """
+    sizes = [np.diff(np.append(first, len(features))) for features, first in texts]
+    ends = np.cumsum([len(first) for _, first in texts])[:-1]
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.add.reduceat(values[features], first) for features, first in texts])
+
+    coefficients = momentum = np.zeros(len(ratio))
+    squares = totals(ratio**2)
     rate = 4 / max((squares * weight).max() * len(labels) ** 0.5, (squares * weight).sum())
     for step in range(STEPS):
-        margin = np.bincount(texts, values * momentum[features], len(labels)) + momentum[size]
-        error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)
-        slope = np.append(np.bincount(features, values * error[texts], size), error.sum())
-        slope[:size] += PENALTY * momentum[:size]
+        error = weight * (1 / (1 + np.exp(-np.clip(totals(ratio * momentum), -30, 30))) - labels)
+        slope = np.zeros(len(ratio))
+        for (features, _), size, own in zip(texts, sizes, np.split(error, ends)):
+            slope += np.bincount(features, np.repeat(own, size), len(ratio))
+        slope *= ratio
+        slope[:-1] += PENALTY * momentum[:-1]
         previous, coefficients = coefficients, momentum - rate * slope
         momentum = coefficients + step / (step + 3) * (coefficients - previous)
     return coefficients
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = [piece.select(["text", "toxic", "weight"]) for piece in pieces(batches)]
+    seen = [piece.select(["text", "toxic", "weight"]) for piece in pieces(batches, most=PIECE_BYTES)]
     counts, rows = np.zeros((2, BUCKETS)), np.zeros(2)
     for piece in seen:
         toxic = piece["toxic"].to_numpy(zero_copy_only=False)
@@ -105,19 +118,20 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     clean, toxic = counts + 0.5
     ratio = np.log(toxic / (rows[1] + 1)) - np.log(clean / (rows[0] + 1))
     kept = np.flatnonzero(np.abs(ratio) > MIN_Z * np.sqrt(1 / toxic + 1 / clean))
-    number = np.full(BUCKETS, -1)
+    number = np.full(BUCKETS, -1, np.int32)
     number[kept] = np.arange(len(kept))
-    texts, features, before = [], [], 0
+    texts = []
     for piece in seen:
         text, bucket = _features(piece["text"], number >= 0)
-        texts.append(text + before)
-        features.append(number[bucket])
-        before += len(piece)
+        size = np.bincount(text, minlength=len(piece))
+        first = np.cumsum(size) - size
+        # every text also has the intercept, numbered after all features
+        texts.append((np.insert(number[bucket], first, len(kept)), first + np.arange(len(piece))))
     labels = np.concatenate([p["toxic"].to_numpy(zero_copy_only=False) for p in seen])
     weight = np.concatenate([p["weight"].to_numpy(zero_copy_only=False) for p in seen])
-    features = np.concatenate(features)
-    found = _fit(np.concatenate(texts), ratio[kept][features], features, labels, weight / weight.sum(), len(kept))
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(kept, -1)), pa.array(np.append(found[:-1] * ratio[kept], found[-1]))], ["bucket", "weight"])
+    worth = np.append(ratio[kept], 1.0)
+    found = _fit(texts, worth, labels, weight / weight.sum())
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(kept, -1)), pa.array(found * worth)], ["bucket", "weight"])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> ToxicityModel:
@@ -149,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.weights
-        for piece in pieces(batches):
+        for piece in pieces(batches, most=PIECE_BYTES):
             text, bucket = _features(piece["text"], weights != 0)
             margin = np.bincount(text, weights[bucket], len(piece)) + shared.value.intercept
             yield pa.RecordBatch.from_arrays([piece["id"], pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))], ["id", "score"])
