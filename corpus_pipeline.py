@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import Vocabulary, decode_tokens, default_ranks, encode_texts
+from tidemark.llm.bpe import Vocabulary, default_ranks, encode_and_decode
 from tidemark.llm.language import UNDETERMINED, identify, learn_languages
 from tidemark.llm.mixing import mix
 from tidemark.llm.near_duplicates import near_duplicates
@@ -48,7 +48,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     vocabulary = Vocabulary.from_ranks(default_ranks())
-    both = decode_tokens(encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    both = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", "lang", "source", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", exact.alias("exact"))
 

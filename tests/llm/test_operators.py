@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import Vocabulary, decode_tokens, default_ranks, encode_texts
+from tidemark.llm.bpe import Vocabulary, decode_tokens, default_ranks, encode_and_decode, encode_texts
 from tidemark.llm.components import components
 from tidemark.llm.language import identify, learn_languages
 from tidemark.llm.mixing import fair_targets, mix, mixing_plan
@@ -176,6 +176,7 @@ def test_tokens_equal_the_reference_library_and_decode(spark):
     letters = list("ab Z '\n\t\r\x1c\x85\xa0　é漢🎉٣½_-.,s") + [" "] * 6
     texts = ODD + ["".join(pick.choices(letters, k=pick.randrange(40))) for _ in range(3000)]
     rows = decode_tokens(encode_texts(frame(spark, texts), vocabulary), vocabulary).collect()
+    assert sorted(encode_and_decode(frame(spark, texts), vocabulary).collect(), key=str) == sorted(rows, key=str)
     for row in rows:
         text = texts[row["doc_id"]] or ""
         assert np.frombuffer(row["tokens"], "<u4").tolist() == plain.encode_ordinary(text) and row["decoded"] == text.encode()

@@ -12,7 +12,7 @@ import base64
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -149,27 +149,39 @@ class Vocabulary:
         return b"".join([tokens[i] for i in np.frombuffer(packed or b"", "<u4").tolist()])
 
 
-def _added(df: DataFrame, column: str, source: str, convert) -> DataFrame:
-    """``df`` with a binary ``column`` that ``convert`` makes from a batch of ``source``; all columns stay."""
+def _added(df: DataFrame, source: str, steps: dict[str, Callable[[list], list]]) -> DataFrame:
+    """``df`` with a binary column per step, made from ``source`` or from the step before; all columns stay.
+
+    One worker takes all steps, so it holds the vocabulary and each batch once.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, source, PIECE_BYTES):
-            made = pa.array(convert(piece[source].to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*piece.columns, made], [*piece.schema.names, column])
+            values, made = piece[source].to_pylist(), []
+            for convert in steps.values():
+                values = convert(values)
+                made.append(pa.array(values, pa.binary()))
+            yield pa.RecordBatch.from_arrays([*piece.columns, *made], [*piece.schema.names, *steps])
 
-    return df.mapInArrow(add, StructType([*df.schema.fields, StructField(column, BinaryType())]))
+    return df.mapInArrow(add, StructType([*df.schema.fields, *(StructField(column, BinaryType()) for column in steps)]))
 
 
 def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Add the token ids of every whole text as packed little-endian unsigned 32-bit integers."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return _added(df, tokens, text, lambda texts: shared.value.encode(texts))
+    return _added(df, text, {tokens: lambda texts: shared.value.encode(texts)})
 
 
 def decode_tokens(df: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return _added(df, decoded, tokens, lambda rows: [shared.value.decode(row) for row in rows])
+    return _added(df, tokens, {decoded: lambda rows: [shared.value.decode(row) for row in rows]})
+
+
+def encode_and_decode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
+    """Add the token ids of every whole text and the bytes that these ids decode to."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    return _added(df, text, {tokens: lambda texts: shared.value.encode(texts), decoded: lambda rows: [shared.value.decode(row) for row in rows]})
 
 
 def default_ranks() -> Path:
@@ -181,7 +193,7 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | Path | No
     """Encode and decode all documents; give token counts and digests of ids and decoded bytes."""
     vocabulary = Vocabulary.from_ranks(rank_file or default_ranks())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary)
+    both = encode_and_decode(docs, vocabulary)
     return both.select(
         "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
