@@ -7,7 +7,7 @@ import datetime
 import duckdb
 import pandas as pd
 
-TABLES = ["web_orders", "store_orders", "user_versions", "profile_batches"]
+TABLES = ["web_orders", "store_orders", "user_versions", "profile_changes", "profile_batches"]
 
 
 def _text(x):

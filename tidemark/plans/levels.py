@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefns import tumble_start
-from tidemark.plans.windows import ROLLUP_LEVELS, _end, cascaded_levels, rollup_levels
+from tidemark.plans.windows import ROLLUP_LEVELS, cascaded_levels, coarse_level, rollup_levels
 from tidemark.session import fresh_folder
 from tidemark.sources.tables import read_orders
 
@@ -18,12 +18,7 @@ def write_cascade(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     fine, _ = cascaded_levels(read_orders(spark, data_dir, "web"))
     fine.write.mode("overwrite").parquet(f"{folder}/level5")
     stored = spark.read.parquet(f"{folder}/level5")
-    coarse = stored.groupBy(tumble_start("row_time", "10 minutes").alias("window_start"), "user_id").agg(
-        F.sum("target_rows").cast("long").alias("target_rows"), F.sum("total").cast("long").alias("total")
-    ).select(
-        F.lit(10).alias("window_minutes"), "window_start", _end("window_start", "10 minutes").alias("window_end"),
-        "user_id", "target_rows", "total", F.lit(None).cast("timestamp").alias("row_time"),
-    )
+    coarse = coarse_level(stored)
     coarse.write.mode("overwrite").parquet(f"{folder}/level10")
     return spark.read.parquet(f"{folder}/level5").unionByName(spark.read.parquet(f"{folder}/level10"))
 

@@ -126,6 +126,22 @@ FROM web_orders GROUP BY 1, 2, 3
 """
 
 
+def coarse_level(fine: DataFrame) -> DataFrame:
+    """10-minute windows summed from 5-minute results through their row time."""
+    coarse = fine.groupBy(tumble_start("row_time", "10 minutes").alias("window_start"), "user_id").agg(
+        F.sum("target_rows").cast("long").alias("target_rows"), F.sum("total").cast("long").alias("total")
+    )
+    return coarse.select(
+        F.lit(10).alias("window_minutes"),
+        "window_start",
+        _end("window_start", "10 minutes").alias("window_end"),
+        "user_id",
+        "target_rows",
+        "total",
+        F.lit(None).cast("timestamp").alias("row_time"),
+    )
+
+
 def cascaded_levels(df: DataFrame, target: str = TARGET_PRODUCT) -> tuple[DataFrame, DataFrame]:
     """Per user: target-product lines and amount in 5-minute windows, and the 10-minute
     windows computed from the 5-minute results through their row time (end - 1 ms)."""
@@ -142,19 +158,7 @@ def cascaded_levels(df: DataFrame, target: str = TARGET_PRODUCT) -> tuple[DataFr
         "total",
         window_row_time(_end("window_start", "5 minutes")).alias("row_time"),
     )
-    coarse = fine.groupBy(tumble_start("row_time", "10 minutes").alias("window_start"), "user_id").agg(
-        F.sum("target_rows").cast("long").alias("target_rows"), F.sum("total").cast("long").alias("total")
-    )
-    coarse = coarse.select(
-        F.lit(10).alias("window_minutes"),
-        "window_start",
-        _end("window_start", "10 minutes").alias("window_end"),
-        "user_id",
-        "target_rows",
-        "total",
-        F.lit(None).cast("timestamp").alias("row_time"),
-    )
-    return fine, coarse
+    return fine, coarse_level(fine)
 
 
 def cascaded_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:

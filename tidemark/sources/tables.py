@@ -35,6 +35,9 @@ USER_VERSION_SCHEMA = T.StructType(
     ]
 )
 
+# the same changes as delivered, with the time each one arrived
+PROFILE_CHANGE_SCHEMA = T.StructType([*USER_VERSION_SCHEMA.fields, T.StructField("arrival_time", T.TimestampType())])
+
 PROFILE_BATCH_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),

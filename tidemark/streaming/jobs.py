@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tidemark.session import fresh_folder
 from tidemark.sources.streams import stream_table
-from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, USER_VERSION_SCHEMA, table_path
+from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, PROFILE_CHANGE_SCHEMA, USER_VERSION_SCHEMA, table_path
 from tidemark.operators.temporal import version_fields
 from tidemark.streaming.buffered import BufferedAsOfJoin, StreamRecordHighs
 from tidemark.streaming.builtin import stream_interval_join, stream_union_filter, stream_user_join
+from tidemark.streaming.cascade import CascadedTargetCounts
 from tidemark.streaming.changelog import ChangelogStream
 from tidemark.streaming.enrich import ArrivalEnrichment
+from tidemark.streaming.held_joins import HeldIntervalJoin, left_join_within_5s, tag_sides, totals_within_50s
 from tidemark.streaming.ingest import OrderIngest, ProfileBatchIngest
 from tidemark.streaming.late_updates import LateUpdatingTotals
 from tidemark.streaming.late_windows import LateDropWindows
@@ -250,3 +252,32 @@ def stream_record_high_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(job.start(_orders(spark, data_dir).select(*cols), f"{folder}/_checkpoint"))
     job.flush(spark)
     return job.result(spark).select(*cols)
+
+
+def stream_cascaded_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One product's lines and the amount per user and 5 minutes, rolled up to 10 minutes; lines
+    whose window closed more than 72 hours of event time ago are dropped."""
+    folder = fresh_folder(spark, "stream_cascaded_target_counts")
+    job = CascadedTargetCounts(folder, "72 hours")
+    _run(job.start(_orders(spark, data_dir), f"{folder}/_checkpoint"))
+    job.flush(spark)
+    return job.result(spark)
+
+
+def _held_join(spark: SparkSession, data_dir: str, name: str, finish, within: str, window: str | None = None) -> DataFrame:
+    folder = fresh_folder(spark, name)
+    job = HeldIntervalJoin(folder, finish, within, "72 hours", window)
+    changes = stream_table(spark, table_path(data_dir, "profile_changes"), PROFILE_CHANGE_SCHEMA, FILES_PER_BATCH)
+    _run(job.start(tag_sides(_orders(spark, data_dir), changes), f"{folder}/_checkpoint"))
+    job.flush(spark)
+    return job.result(spark)
+
+
+def stream_interval_join_left_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web line with its user's profile changes within 5 seconds, or with nulls once none can come."""
+    return _held_join(spark, data_dir, "stream_interval_join_left_5s", left_join_within_5s, "5 seconds")
+
+
+def stream_left_interval_join_tumble_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts per 5-second window of web lines left-joined to profile changes within 50 seconds."""
+    return _held_join(spark, data_dir, "stream_left_interval_join_tumble_5s", totals_within_50s, "50 seconds", "5 seconds")
