@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLANKS = b" \t\n\x0b\x0c\r"
-PIECE_BYTES = 4 << 20  # texts handled at once; bounds a task's memory whatever the batch size
+PIECE_BYTES = 1 << 20  # texts handled at once; bounds a task's memory whatever the batch size
 
 _seeded = np.random.default_rng(20_231)
 _BYTE = _seeded.integers(1, 2**63, 256, dtype=np.uint64)
