@@ -90,6 +90,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert odd.score.between(0, 1).all() and len(odd) == len(ODD)
 
 
+@pytest.mark.parametrize(("labels", "score"), [([0, 0], 0.0), ([1, 1], 1.0), ([0, 1], 0.5), ([None, None], 0.5)])
+def test_toxicity_without_telling_ngrams_scores_the_toxic_share(spark, labels, score):
+    rows = spark.createDataFrame([(i, "same words", x) for i, x in enumerate(labels)], TEXT + ", toxic int")
+    got = score_toxicity(rows, learn_toxicity(rows.drop("toxic"), rows.drop("text"))).collect()
+    assert [round(r["score"], 3) for r in got] == [score, score]
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     made = spark.range(6000).selectExpr("id doc_id", "if(id % 3 = 0, 50, 10 + id % 97) size", "if(id % 3 = 0, 7, crc32(string(id))) text_crc32", "id % 4 a", "if(id % 3 = 0, null, id % 97) b")
     got = with_slots(shard_by_metadata(made, ["a", "b"], 24)).toPandas()

@@ -2,8 +2,8 @@
 
 A text's features are the distinct character n-grams in it, each worth the log ratio of its
 frequency in toxic and in clean training texts.  A logistic regression on these scaled features
-gives the score.  Learning uses a bounded sample of labelled texts in one task; scoring runs over
-every whole text.
+gives the score.  Learning uses a bounded sample of labelled texts, spread over tasks; scoring runs
+over every whole text.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.chars import IS_SPACE, Characters, characters_of
 from tidemark.llm.language import held_out_fold
-from tidemark.llm.tables import id_and, read_table
+from tidemark.llm.tables import id_and, kept, read_table
 from tidemark.llm.words import pieces
 
 SAMPLE_PER_CLASS = 8_000  # labelled texts that learning reads at most of either class
@@ -27,7 +30,7 @@ ORDERS = (4, 5, 6)
 BUCKETS = 1 << 20
 MIN_Z = 2.0  # an n-gram is a feature if its log ratio exceeds this many standard errors
 PENALTY = 1e-3
-STEPS = 400
+STEPS = 100
 
 
 @dataclass
@@ -76,62 +79,45 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found // BUCKETS, found % BUCKETS
 
 
-def _fit(texts: list[tuple[np.ndarray, np.ndarray]], ratio: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weighted logistic regression by accelerated gradient steps; the last coefficient is the intercept.
-
-    ``texts`` holds pieces of the sample: the features of its texts, one text after the other, and
-    where each text begins.  Only these numbers are kept; a step works on one piece at a time.
-    """
-    sizes = [np.diff(np.append(first, len(features))) for features, first in texts]
-    ends = np.cumsum([len(first) for _, first in texts])[:-1]
-
-    def totals(values: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.add.reduceat(values[features], first) for features, first in texts])
-
-    coefficients = momentum = np.zeros(len(ratio))
-    squares = totals(ratio**2)
-    rate = 4 / max((squares * weight).max() * len(labels) ** 0.5, (squares * weight).sum())
-    for step in range(STEPS):
-        error = weight * (1 / (1 + np.exp(-np.clip(totals(ratio * momentum), -30, 30))) - labels)
-        slope = np.zeros(len(ratio))
-        for (features, _), size, own in zip(texts, sizes, np.split(error, ends)):
-            slope += np.bincount(features, np.repeat(own, size), len(ratio))
-        slope *= ratio
-        slope[:-1] += PENALTY * momentum[:-1]
-        previous, coefficients = coefficients, momentum - rate * slope
-        momentum = coefficients + step / (step + 3) * (coefficients - previous)
-    return coefficients
-
-
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = [piece.select(["text", "toxic", "weight"]) for piece in pieces(batches, most=PIECE_BYTES)]
-    counts, rows = np.zeros((2, BUCKETS)), np.zeros(2)
-    for piece in seen:
-        toxic = piece["toxic"].to_numpy(zero_copy_only=False)
-        for label, buckets in zip(toxic, _text_counts(piece["text"])):
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each n-gram of a task's texts, how many clean and how many toxic texts hold it."""
+    counts = np.zeros((2, BUCKETS), np.int64)
+    for piece in pieces(batches, most=PIECE_BYTES):
+        for label, buckets in zip(piece["toxic"].to_pylist(), _text_counts(piece["text"])):
             counts[label, buckets] += 1
-            rows[label] += 1
-    if not rows.all():  # one class alone teaches nothing: its share is the score of every text
-        share = 0.5 if not rows.any() else float(rows[1] > 0)
-        yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([20.0 * share - 10.0])], ["bucket", "weight"])
-        return
-    clean, toxic = counts + 0.5
-    ratio = np.log(toxic / (rows[1] + 1)) - np.log(clean / (rows[0] + 1))
-    kept = np.flatnonzero(np.abs(ratio) > MIN_Z * np.sqrt(1 / toxic + 1 / clean))
-    number = np.full(BUCKETS, -1, np.int32)
-    number[kept] = np.arange(len(kept))
-    texts = []
-    for piece in seen:
-        text, bucket = _features(piece["text"], number >= 0)
-        size = np.bincount(text, minlength=len(piece))
-        first = np.cumsum(size) - size
-        # every text also has the intercept, numbered after all features
-        texts.append((np.insert(number[bucket], first, len(kept)), first + np.arange(len(piece))))
-    labels = np.concatenate([p["toxic"].to_numpy(zero_copy_only=False) for p in seen])
-    weight = np.concatenate([p["weight"].to_numpy(zero_copy_only=False) for p in seen])
-    worth = np.append(ratio[kept], 1.0)
-    found = _fit(texts, worth, labels, weight / weight.sum())
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(kept, -1)), pa.array(found * worth)], ["bucket", "weight"])
+    found = np.flatnonzero(counts.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(a) for a in (found, *counts[:, found])], ["bucket", "clean", "toxic"])
+
+
+def _log_ratios(sample: DataFrame, clean_texts: int, toxic_texts: int) -> np.ndarray:
+    """Per bucket, the log ratio of its n-gram's frequency in toxic and in clean texts; 0 for no feature."""
+    counts = sample.mapInArrow(_count_texts, "bucket long, clean long, toxic long").groupBy("bucket").agg((F.sum("clean") + 0.5).alias("clean"), (F.sum("toxic") + 0.5).alias("toxic"))
+    ratio = F.log(F.col("toxic") / (toxic_texts + 1)) - F.log(F.col("clean") / (clean_texts + 1))
+    sure = F.abs("ratio") > MIN_Z * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
+    found = counts.withColumn("ratio", ratio).where(sure).select("bucket", "ratio").toPandas()  # at most BUCKETS rows
+    ratios = np.zeros(BUCKETS)
+    ratios[found["bucket"]] = found["ratio"]
+    return ratios
+
+
+def _vectors(sample: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """The sample as toxic, weight and a sparse vector of log ratios, one place per feature."""
+    shared = sample.sparkSession.sparkContext.broadcast(ratios)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = shared.value
+        place = np.cumsum(ratios != 0, dtype=np.int32) - 1
+        for piece in pieces(batches, most=PIECE_BYTES):
+            text, bucket = _features(piece["text"], ratios != 0)
+            first = pa.array(np.searchsorted(text, np.arange(len(piece) + 1)), pa.int32())
+            sparse, size = np.zeros(len(piece), np.int8), np.full(len(piece), place[-1] + 1, np.int32)
+            lists = [pa.ListArray.from_arrays(first, pa.array(values)) for values in (place[bucket], ratios[bucket])]
+            vector = pa.StructArray.from_arrays([pa.array(sparse), pa.array(size), *lists], ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([piece["toxic"], piece["weight"], vector], ["toxic", "weight", "features"])
+
+    plain = StructType.fromDDL("toxic int, weight double").add("features", VectorUDT.sqlType())
+    typed = StructType.fromDDL("toxic int, weight double").add("features", VectorUDT())
+    return kept(sample.mapInArrow(build, plain), "toxicity", typed)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> ToxicityModel:
@@ -139,19 +125,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     At most ``SAMPLE_PER_CLASS`` texts of either class are used, the first by a hash of their id,
     and weighted so that the classes keep their shares among all labels.  The chosen ids and the
-    model (one row per feature) are therefore bounded, whatever the size of the corpus.
+    model (one row per feature) are therefore bounded, whatever the size of the corpus.  Without
+    texts of both classes, or n-grams that tell them apart, every text scores the share of toxic ones.
     """
-    known = labels.where("toxic in (0, 1)").select(id_column, "toxic")
+    known = labels.where("toxic in (0, 1)").select(id_column, F.col("toxic").cast("int").alias("toxic"))
     totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     first = [known.where(F.col("toxic") == c).orderBy(F.xxhash64(id_column), id_column).limit(SAMPLE_PER_CLASS) for c in (0, 1)]
     weight = F.when(F.col("toxic") == 1, max(1.0, totals.get(1, 0) / SAMPLE_PER_CLASS)).otherwise(max(1.0, totals.get(0, 0) / SAMPLE_PER_CLASS))
     chosen = first[0].union(first[1]).withColumn("weight", weight)
-    sample = docs.join(F.broadcast(chosen), id_column).select("text", "toxic", "weight")
-    rows = sample.repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(_learn, "bucket long, weight double").toPandas()
-    weights = np.zeros(BUCKETS, np.float32)
-    features = rows[rows["bucket"] >= 0]
-    weights[features["bucket"]] = features["weight"]
-    return ToxicityModel(weights, float(rows.loc[rows["bucket"] < 0, "weight"].sum()))
+    sample = kept(docs.join(F.broadcast(chosen), id_column).repartition(id_column).select("text", "toxic", "weight"), "toxicity")
+    rows = {row["toxic"]: row for row in sample.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum("weight").alias("weight")).collect()}
+    ratios = _log_ratios(sample, rows[0]["texts"], rows[1]["texts"]) if len(rows) == 2 else np.zeros(BUCKETS)
+    if not ratios.any():
+        clean, toxic = (rows[c]["weight"] if c in rows else 0.0 for c in (0, 1))
+        return ToxicityModel(ratios.astype(np.float32), float(np.log((toxic + 1e-4) / (clean + 1e-4))))
+    regression = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=PENALTY, standardization=False, maxIter=STEPS)
+    fitted = regression.fit(_vectors(sample, ratios))
+    weights = ratios.copy()
+    weights[ratios != 0] *= fitted.coefficients.toArray()
+    return ToxicityModel(weights.astype(np.float32), fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id") -> DataFrame:
