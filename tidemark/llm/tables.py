@@ -13,15 +13,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def kept(df: DataFrame, job: str, schema: StructType | None = None) -> DataFrame:
+def kept(df: DataFrame, job: str, schema: StructType | None = None, **options: object) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps start from the files, so a lost executor costs a read and not a recomputation,
     and several passes over one intermediate result see exactly the same rows.  ``schema`` names
-    the types to read it back with, where they differ from those written.
+    the types to read it back with, where they differ from those written; ``options`` go to the writer.
     """
     folder = fresh_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(schema or df.schema).parquet(folder)
 
 

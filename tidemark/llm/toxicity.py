@@ -117,7 +117,8 @@ def _vectors(sample: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     plain = StructType.fromDDL("toxic int, weight double").add("features", VectorUDT.sqlType())
     typed = StructType.fromDDL("toxic int, weight double").add("features", VectorUDT())
-    return kept(sample.mapInArrow(build, plain), "toxicity", typed)
+    # a reader holds a row group's vectors at once: groups of about a hundred texts keep that small
+    return kept(sample.mapInArrow(build, plain), "toxicity", typed, **{"parquet.block.size": 1 << 20})
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> ToxicityModel:
