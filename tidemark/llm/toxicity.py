@@ -54,36 +54,25 @@ def _buckets(chars: Characters) -> Iterator[np.ndarray]:
             yield (rolling * np.uint32(0x85EBCA77 + 2 * i)) >> np.uint32(12)
 
 
-def _text_counts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the buckets of its n-grams, each once."""
+def _distinct(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each text, the buckets of its n-grams, each once; only those that ``wanted`` marks, if given."""
     chars = characters_of(texts)
     by_order = list(_buckets(chars))
     last_seen = np.zeros(BUCKETS, np.int32)
     for start, length in zip(chars.text_at, chars.lengths):
         buckets = np.concatenate([b[start : start + length] for b in by_order])
+        if wanted is not None:
+            buckets = buckets[wanted[buckets]]
         number = np.arange(len(buckets), dtype=np.int32)
         last_seen[buckets] = number
         yield buckets[last_seen[buckets] == number]
 
 
-def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of (text, bucket), each once, for the buckets in ``wanted``."""
-    chars = characters_of(texts)
-    pairs = []
-    for buckets in _buckets(chars):
-        at = np.flatnonzero(wanted[buckets])
-        text = np.searchsorted(chars.text_at, at, side="right") - 1
-        inside = (text >= 0) & (at - chars.text_at[text] < chars.lengths[text])
-        pairs.append(text[inside] * BUCKETS + buckets[at[inside]])
-    found = np.unique(np.concatenate(pairs))
-    return found // BUCKETS, found % BUCKETS
-
-
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each n-gram of a task's texts, how many clean and how many toxic texts hold it."""
     counts = np.zeros((2, BUCKETS), np.int64)
     for piece in pieces(batches, most=PIECE_BYTES):
-        for label, buckets in zip(piece["toxic"].to_pylist(), _text_counts(piece["text"])):
+        for label, buckets in zip(piece["toxic"].to_pylist(), _distinct(piece["text"])):
             counts[label, buckets] += 1
     found = np.flatnonzero(counts.any(0))
     yield pa.RecordBatch.from_arrays([pa.array(a) for a in (found, *counts[:, found])], ["bucket", "clean", "toxic"])
@@ -108,8 +97,9 @@ def _vectors(sample: DataFrame, ratios: np.ndarray) -> DataFrame:
         ratios = shared.value
         place = np.cumsum(ratios != 0, dtype=np.int32) - 1
         for piece in pieces(batches, most=PIECE_BYTES):
-            text, bucket = _features(piece["text"], ratios != 0)
-            first = pa.array(np.searchsorted(text, np.arange(len(piece) + 1)), pa.int32())
+            found = [np.sort(buckets) for buckets in _distinct(piece["text"], ratios != 0)]
+            bucket = np.concatenate(found)
+            first = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
             sparse, size = np.zeros(len(piece), np.int8), np.full(len(piece), place[-1] + 1, np.int32)
             lists = [pa.ListArray.from_arrays(first, pa.array(values)) for values in (place[bucket], ratios[bucket])]
             vector = pa.StructArray.from_arrays([pa.array(sparse), pa.array(size), *lists], ["type", "size", "indices", "values"])
@@ -156,9 +146,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.weights
+        wanted = weights != 0
         for piece in pieces(batches, most=PIECE_BYTES):
-            text, bucket = _features(piece["text"], weights != 0)
-            margin = np.bincount(text, weights[bucket], len(piece)) + shared.value.intercept
+            margin = np.array([weights[buckets].sum(dtype=np.float64) for buckets in _distinct(piece["text"], wanted)]) + shared.value.intercept
             yield pa.RecordBatch.from_arrays([piece["id"], pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))], ["id", "score"])
 
     return docs.select(F.col(id_column).alias("id"), "text").mapInArrow(score, id_and(docs, id_column, "score double")).withColumnRenamed("id", id_column)
