@@ -78,6 +78,12 @@ def test_surrogates_are_consistent_distinct_and_alike_in_form(spark):
     assert got[302:] == ["nothing here", None, ""]
 
 
+def test_values_with_few_surrogates_are_replaced_too(spark):
+    secrets = ["********", "--------", "秘密の言葉です", "!@#$%^&*"] + [f"{c}-------" for c in "abcdefghijklmnopqrstuvwxyz"]  # made up
+    got = [r["text"] for r in replace_personal_data(frame(spark, [f"password: {s}" for s in secrets])).collect()]
+    assert len(set(got)) == len(secrets) and not {t.removeprefix("password: ") for t in got} & set(secrets)
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(2)
     plain = "river stone garden letter window market summer paper silver morning".split()

@@ -55,7 +55,15 @@ ALPHABETS = [
     (r"[А-ЯЁ]", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"),
     (r"\p{Ll}", "àáâäçèéêëíîïñóôöúûü"),
     (r"\p{Lu}", "ÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÚÛÜ"),
+    (r"\p{IsHan}", "天地人山水火木金土日月星雨花草石田中大"),
+    (r"[\p{IsHiragana}\p{IsKatakana}]", "あいうえおかきくけこさしすせそたちつてと"),
+    (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+    (r"\p{IsArabic}", "ابتجحدرسعفقكلمنهوي"),
+    (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
+    (r"\p{N}", "0123456789"),
 ]
+PHONE_DIGITS = [(r"[0-9]", "23456789")]
+SYMBOLS = [(r"[^\p{L}\p{N}]", "!#$%&*+-/:;=?@^_~")]
 GIVEN = {
     ("female_name", "latin"): "Anna Clara Elena Emma Helen Irene Julia Laura Maria Nora Sara Vera",
     ("male_name", "latin"): "Adam Bruno Carl David Felix Hugo Leon Martin Oscar Paul Simon Victor",
@@ -100,21 +108,35 @@ def _pick(choices: str | list[str], noise: Column, i: Column | int) -> Column:
     return F.element_at(F.array(*[F.lit(o) for o in options]), _draw(noise, i, len(options)) + 1)
 
 
-def _restyled(body: Column, noise: Column, digits: str = "0123456789") -> Column:
-    """Each letter and digit replaced within its class; the n-th always in the same way."""
+def _restyled(body: Column, noise: Column, alphabets: list[tuple[str, str]] = ALPHABETS, spaced: bool = False) -> Column:
+    """Each letter and digit replaced within its class; the n-th always in the same way.
+
+    With ``spaced``, punctuation between them does not count.
+    """
 
     def replaced(character: Column, i: Column) -> Column:
         def at(place: Column) -> Column:
             new = character
-            for pattern, alphabet in reversed(ALPHABETS):
-                new = F.when(character.rlike(pattern), _pick(digits if pattern == "[0-9]" else alphabet, noise, place)).otherwise(new)
+            for pattern, alphabet in reversed(alphabets):
+                new = F.when(character.rlike(pattern), _pick(alphabet, noise, place)).otherwise(new)
             return new
 
-        return _let(F.length(F.regexp_replace(F.substr(body, F.lit(1), i), r"[^\p{L}\p{N}]", "")), at)
+        return _let(F.length(F.regexp_replace(F.substr(body, F.lit(1), i), r"[^\p{L}\p{N}]", "")), at) if spaced else at(i)
 
     return F.array_join(F.transform(F.split(body, ""), replaced), "")
 
 
+def _secret(body: Column, noise: Column) -> Column:
+    """A secret restyled; where most of it is symbols, they are replaced as well."""
+    symbols = F.length(F.regexp_replace(body, r"[\p{L}\p{N}]", ""))
+    return F.when(symbols * 2 > F.length(body), _restyled(body, noise, ALPHABETS + SYMBOLS)).otherwise(_restyled(body, noise))
+
+
+def _longer(new: Column, noise: Column, attempt: Column) -> Column:
+    """One more character in front for each attempt, so that short values do not run out of surrogates."""
+    return F.concat(F.substr(noise, F.lit(121), attempt), new)
+
+
 def _with_check_digit(label: Column, body: Column) -> Column:
     """A card number's last digit set so that the Luhn sum is right."""
     digits = F.split(F.regexp_replace(F.concat(label, body), r"\D", ""), "")
@@ -123,10 +145,13 @@ def _with_check_digit(label: Column, body: Column) -> Column:
     return F.concat(F.substr(body, F.lit(1), F.length(body) - 1), check.cast("string"))
 
 
-def _name(kind: Column, body: Column, noise: Column) -> Column:
-    """A surname of the same script, with a given name of the same gender if the original has one."""
+def _name(kind: Column, body: Column, noise: Column, attempt: Column) -> Column:
+    """A surname of the same script, with a given name of the same gender if the original has one.
+
+    Each attempt adds a syllable, so that there are always more surnames than the corpus has.
+    """
     cyrillic = body.rlike(r"\p{IsCyrillic}")
-    surname = {s: F.initcap(F.concat(*[_pick(parts.split(), noise, i) for i in range(3, 7)])) for s, parts in SYLLABLES.items()}
+    surname = {s: F.initcap(F.array_join(F.slice(F.array(*[_pick(parts.split(), noise, i) for i in range(3, 15)]), F.lit(1), attempt + 4), "")) for s, parts in SYLLABLES.items()}
     given = F.lit("")
     for (gender, script), names in GIVEN.items():
         given = F.when((kind == gender) & (cyrillic == (script == "cyrillic")), _pick(names.split(), noise, 1)).otherwise(given)
@@ -151,9 +176,11 @@ def surrogate(mention: Column, key: str, attempt: Column) -> Column:
         address = F.concat_ws(".", *[(_draw(noise, i, 223) + 1).cast("string") for i in range(4)])
         return (
             F.when(kind == "ip", address)
-            .when(kind == "phone", _restyled(body, noise, "23456789"))
-            .when(kind == "card", _with_check_digit(label, _restyled(body, noise)))
-            .when(kind.isin("female_name", "male_name"), _name(kind, body, noise))
+            .when(kind == "phone", _restyled(body, noise, PHONE_DIGITS, spaced=True))
+            .when(kind == "card", _with_check_digit(label, _restyled(body, noise, spaced=True)))
+            .when(kind.isin("female_name", "male_name"), _name(kind, body, noise, attempt))
+            .when(kind == "secret", _longer(_secret(body, noise), noise, attempt))
+            .when(kind == "email", _longer(_restyled(body, noise), noise, attempt))
             .otherwise(_restyled(body, noise))
         )
 
