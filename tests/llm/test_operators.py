@@ -84,6 +84,12 @@ def test_values_with_few_surrogates_are_replaced_too(spark):
     assert len(set(got)) == len(secrets) and not {t.removeprefix("password: ") for t in got} & set(secrets)
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    secret = "eyJhbGciOi." + "Zz9" * 300 + ".the-end"  # made up
+    got = replace_personal_data(frame(spark, [f"token={secret} and more"])).first()["text"]
+    assert len(got) == len(f"token={secret} and more") and got.endswith(" and more") and "Zz9Zz9" not in got and "the-end" not in got
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(2)
     plain = "river stone garden letter window market summer paper silver morning".split()

@@ -25,7 +25,7 @@ NAME = r"\.? \p{Lu}[\p{L}'’-]{1,40}(?: \p{Lu}[\p{L}'’-]{1,40})?"
 LABELLED = r"(?i:password|passwd|pwd|secret|token|api_?key)"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "secret": LABELLED + r" ?[=:] ?[\"']?[^\s\"']{6,200}",
+    "secret": LABELLED + r" ?[=:] ?[\"']?[^\s\"']{6,}+",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
