@@ -127,6 +127,12 @@ def test_later_copies_of_line_runs_are_deleted(spark):
     assert without_repeated_lines(frame(spark, ["x", "y"])).count() == 2
 
 
+def test_one_of_several_equal_rows_keeps_its_lines(spark):
+    text = "a line of more than ten words that is delivered more than once\nend"
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, text)], TEXT)
+    assert sorted(r["text"] for r in without_repeated_lines(rows).collect()) == ["", "", "", "", text]
+
+
 def test_top_products_match_all_products(spark):
     values = np.random.default_rng(3).integers(-50, 50, (700, 6)) * np.random.default_rng(4).integers(1, 9, (700, 1))
     values[100:300] = values[0]

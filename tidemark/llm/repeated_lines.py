@@ -76,16 +76,29 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return runs.select("id", F.col("at").alias("start"), "length", words.alias("words"), F.col("lines.place").alias("places"))
 
 
+def _told_apart(docs: DataFrame, id_column: str) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``: the id, with a number if any rows share one."""
+    shared = kept(docs.groupBy(F.col(id_column).alias("_id")).agg(F.count("*").alias("n")).where("n > 1 or _id is null").select("_id"), JOB)
+    if shared.isEmpty():
+        return docs.withColumn("_row", F.col(id_column))
+    same = F.col(id_column).eqNullSafe(F.col("_id"))
+    order = Window.partitionBy(id_column).orderBy(F.xxhash64("text"), F.length("text"))
+    several = docs.join(shared, same, "left_semi").withColumn("_copy", F.row_number().over(order))
+    numbered = docs.join(shared, same, "left_anti").withColumn("_copy", F.lit(1)).union(several)
+    return numbered.withColumn("_row", F.struct(F.col(id_column).alias("id"), F.col("_copy").alias("copy"))).drop("_copy")
+
+
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with later copies of repeated runs of at least ``min_words`` words deleted from ``text``.
 
     All columns stay; ``n_deleted_lines`` is added.  The first occurrence of a run stays, blank
-    lines stay, and null or empty texts stay as they are.  Rows that share an id are read as one
-    document when runs are searched.
+    lines stay, and null or empty texts stay as they are.  Rows that share an id are documents of their
+    own, so the first of several equal rows keeps its text.
     """
-    runs = repeated_runs(docs.select(F.col(id_column).alias("id"), "text")).where(F.col("words") >= min_words)
+    rows = _told_apart(docs, id_column)
+    runs = repeated_runs(rows.select(F.col("_row").alias("id"), "text")).where(F.col("words") >= min_words)
     deleted = runs.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_deleted"))
-    marked = docs.join(deleted.withColumnRenamed("id", id_column), id_column, "left")
+    marked = rows.join(deleted.withColumnRenamed("id", "_row"), "_row", "left")
     chosen = F.map_from_arrays("_deleted", "_deleted")
     kept_lines = F.transform(F.split("text", "\n", -1), lambda line, i: F.when(~F.map_contains_key(chosen, i), line))
     text = F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(F.array_join(F.filter(kept_lines, lambda line: line.isNotNull()), "\n"))
