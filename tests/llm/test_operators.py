@@ -133,6 +133,21 @@ def test_one_of_several_equal_rows_keeps_its_lines(spark):
     assert sorted(r["text"] for r in without_repeated_lines(rows).collect()) == ["", "", "", "", text]
 
 
+def test_repeated_runs_are_as_long_as_any_earlier_text_has_them(spark):
+    pick = random.Random(6)
+    made = [list("PQX"), list("PQR"), list("PQR")] + [pick.choices("PQRSTUVW", k=pick.randrange(1, 14)) for _ in range(40)]
+    made += [made[pick.randrange(len(made))][pick.randrange(3) :] + pick.choices("PQRS", k=3) for _ in range(20)]
+    places = [(d, i) for d, lines in enumerate(made) for i in range(len(lines))]
+    deleted = set()
+    for n, (d, i) in enumerate(places):
+        shared = lambda e, j: next((k for k, (x, y) in enumerate(zip(made[d][i:], made[e][j:])) if x != y), min(len(made[d]) - i, len(made[e]) - j))
+        longest = max((shared(e, j) for e, j in places[:n]), default=0)
+        deleted |= {(d, i + k) for k in range(longest) if 4 * longest >= 10}
+    line = lambda name: f"{name} has four words"
+    got = without_repeated_lines(frame(spark, ["\n".join(map(line, lines)) for lines in made])).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == ["\n".join(line(x) for i, x in enumerate(lines) if (d, i) not in deleted) for d, lines in enumerate(made)]
+
+
 def test_top_products_match_all_products(spark):
     values = np.random.default_rng(3).integers(-50, 50, (700, 6)) * np.random.default_rng(4).integers(1, 9, (700, 1))
     values[100:300] = values[0]

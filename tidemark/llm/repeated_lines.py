@@ -2,9 +2,9 @@
 
 The corpus is a set of line-id sequences, one per document.  Prefix doubling names the suffix that
 begins at each line by its first 1, 2, 4, ... lines; suffixes whose name occurs once drop out, so
-each round works on what is still repeated.  Suffixes with one name form a longest-common-prefix
-interval, and its earliest member is the original.  A later suffix is compared with the original of
-its deepest interval to find how many lines they share, which gives the maximal repeated runs.
+each round works on what is still repeated.  Between the last length at which a suffix repeats an
+earlier one and its double, steps of half the size each time find the most lines that it repeats,
+whichever earlier suffix has them.  This gives the maximal repeated runs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,41 @@ def _repeated(named: DataFrame) -> DataFrame:
     return named.join(groups, "name")
 
 
+def _longest(levels: list[DataFrame]) -> DataFrame:
+    """For each suffix the most lines, ``length``, with which it repeats an earlier one.
+
+    ``levels`` has the repeated suffixes by their first 1, 2, 4, ... lines.  A group holds suffixes that
+    begin with the same ``length`` lines: those that repeat no more than that as far as is known, and
+    the earliest of all.  Each step divides the groups by the lines that follow, half as many as in the
+    step before.  Of every part, all but the earliest go on as a group of their own; the earliest stands
+    for the part in the old group, and for comparison in the new one.
+    """
+    found = None
+    for i, level in enumerate(levels):
+        later = level.where("origin.id <> id or origin.at <> at").select("id", "at", F.struct(F.lit(2**i).alias("length"), "name", "origin").alias("deepest"))
+        found = later if found is None else found.union(later)
+    deepest = kept(found.groupBy("id", "at").agg(F.max_by("deepest", "deepest.length").alias("deepest")).select("id", "at", "deepest.*"), JOB)
+
+    groups = None
+    for i in reversed(range(len(levels) - 1)):
+        added = deepest.where(F.col("length") == 2 ** (i + 1))
+        earliest = added.select(F.col("name").alias("group"), "origin.id", "origin.at", "length", F.lit(False).alias("later")).distinct()
+        added = added.select(F.col("name").alias("group"), "id", "at", "length", F.lit(True).alias("later")).union(earliest)
+        groups = added if groups is None else groups.union(added)
+        following = levels[i].select("id", F.col("at").alias("end"), F.col("name").alias("next"))
+        alone = F.xxhash64("id", "at", "length")
+        parts = groups.withColumn("end", F.col("at") + F.col("length")).join(following, ["id", "end"], "left").withColumn("part", F.xxhash64("group", F.coalesce("next", alone)))
+        firsts = parts.groupBy("part").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        member = lambda group, length, later: F.struct(group.alias("group"), "id", "at", length.cast("int").alias("length"), later.alias("later"))
+        old = member(F.col("group"), F.col("length"), F.col("later"))
+        new = lambda later: member(F.col("part"), F.col("length") + 2**i, F.lit(later))
+        is_first = (F.col("first.id") == F.col("id")) & (F.col("first.at") == F.col("at"))
+        members = F.when(F.col("first").isNull(), F.array(old)).when(is_first, F.array(old, new(False))).otherwise(F.array(new(True)))
+        groups = kept(parts.join(firsts, "part", "left").select(F.explode(members).alias("member")).select("member.*"), JOB)
+    single = deepest.where("length = 1").select("id", "at", "length")
+    return single if groups is None else single.union(groups.where("later").select("id", "at", "length"))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Maximal runs of lines that also occur earlier: ``id``, ``start``, ``length``, ``words``.
 
@@ -44,34 +79,23 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("id").orderBy("place")
     suffixes = kept(lines.join(within, "id", "left_semi").withColumn("at", F.row_number().over(order).cast("int")), JOB)
 
-    level, reach, deepest = kept(_repeated(suffixes.select("id", "at", "name")), JOB), 1, []
+    level, reach, levels = kept(_repeated(suffixes.select("id", "at", "name")), JOB), 1, []
     while not level.isEmpty():
-        deepest.append(level.where("origin.id <> id or origin.at <> at").select("id", "at", "origin", F.lit(reach).alias("reach")))
+        levels.append(level)
         after = level.select("id", (F.col("at") - reach).alias("at"), F.col("name").alias("next"))
         doubled = level.join(after, ["id", "at"]).select("id", "at", F.xxhash64("name", "next").alias("name"))
         level, reach = kept(_repeated(doubled), JOB), 2 * reach
-    if not deepest:
+    if not levels:
         return suffixes.select("id", F.col("at").alias("start"), F.lit(0).alias("length"), "words", F.array("place").alias("places")).limit(0)
-    later = deepest[0]
-    for found in deepest[1:]:
-        later = later.union(found)
-    later = later.groupBy("id", "at").agg(F.max_by("origin", "reach").alias("origin"))
 
-    # of suffixes that continue the same comparison, the first covers the others
+    # of suffixes whose runs end together, the first covers the others
     before = Window.partitionBy("id").orderBy("at")
-    same = (F.lag("at").over(before) == F.col("at") - 1) & (F.lag("origin.id").over(before) == F.col("origin.id")) & (F.lag("origin.at").over(before) == F.col("origin.at") - 1)
-    starts = later.withColumn("inside", F.coalesce(same, F.lit(False))).where(~F.col("inside"))
-
-    sequence = F.sort_array(F.collect_list(F.struct("at", "name", "words", "place")))
-    documents = kept(suffixes.groupBy("id").agg(sequence.alias("lines")), JOB)
-    own = starts.join(documents, "id").select("id", "at", "origin", F.slice("lines", F.col("at"), F.size("lines")).alias("lines"))
-    other = documents.select(F.col("id").alias("origin_id"), F.col("lines").alias("originals"))
-    pairs = own.join(other, F.col("origin.id") == F.col("origin_id"))
-    original = F.slice("originals", F.col("origin.at"), F.size("originals"))
-    equal = F.zip_with("lines", original, lambda a, b: F.coalesce(a["name"] == b["name"], F.lit(False)))
-    first_difference = F.array_position(equal, False)
-    length = F.when(first_difference == 0, F.size("lines")).otherwise(first_difference - 1).cast("int")
-    runs = pairs.withColumn("length", length).withColumn("lines", F.slice("lines", F.lit(1), F.col("length")))
+    same = (F.lag("at").over(before) == F.col("at") - 1) & (F.lag("length").over(before) == F.col("length") + 1)
+    starts = _longest(levels).withColumn("inside", F.coalesce(same, F.lit(False))).where(~F.col("inside"))
+
+    sequence = F.sort_array(F.collect_list(F.struct("at", "words", "place")))
+    documents = suffixes.groupBy("id").agg(sequence.alias("lines"))
+    runs = starts.join(documents, "id").withColumn("lines", F.slice("lines", F.col("at"), F.col("length")))
     words = F.aggregate("lines", F.lit(0), lambda total, line: total + line["words"])
     return runs.select("id", F.col("at").alias("start"), "length", words.alias("words"), F.col("lines.place").alias("places"))
 
