@@ -180,6 +180,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [(r["n_shingles"], r["component_id"]) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_short_near_duplicates_are_all_found(spark):
+    short = [" ".join(f"w{i}x{k}" for k in range(7)) for i in range(1500)]
+    rows = frame(spark, [t for text in short for t in (text, text + " more")])  # 4 of 5 shingles shared
+    assert near_duplicates(rows, words=4).where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

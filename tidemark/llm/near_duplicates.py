@@ -3,8 +3,9 @@
 Each document's set of shingle hashes fills ``REGISTERS`` buckets.  A bucket keeps its smallest hash
 as the count of leading zeros and a few mantissa bits, 16 bits in all.  Documents whose registers
 agree on a whole band become candidates; the share of agreeing registers, corrected for chance
-collisions, estimates their similarity; the full sets decide.  Between the two stands a parity sketch:
-bits that differ are never more than the shingles that differ, so it rules pairs out without error.
+collisions, estimates the similarity of large sets; the full sets decide.  Before them stands a parity
+sketch: bits that differ are never more than the shingles that differ, so it rules pairs out without
+error.  Small sets fill many registers with the same few hashes, so only the parity sketch sifts them.
 
 Copies with equal sets are one class from the start, so only one of them is compared.  Candidates
 are first compared with the first document of their bucket, which settles groups of near copies at
@@ -31,6 +32,7 @@ MANTISSA_BITS = 10
 BANDS, BAND_REGISTERS = 42, 6  # misses a pair of similarity 0.8 three times in a million
 PARITY_BITS = 2048
 SLACK = 0.13  # standard error of an estimate at 0.8 is 0.03
+ESTIMATED = 4 * REGISTERS  # shingles from which registers are independent enough for that error
 
 _PROBES = np.random.default_rng(77).integers(0, REGISTERS, (4096, REGISTERS))
 
@@ -177,7 +179,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     sets = kept(_full_sets(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), words), "near-duplicates")
     bits = kept(firsts.join(ids, "id", "left_semi").select("id", "n_shingles", "bits", "parity"), "near-duplicates")
 
-    alike = (_estimate("x", "y") >= percent / 100 - SLACK) & _possible("x", "y", percent)
+    small = F.least("x.n_shingles", "y.n_shingles") < ESTIMATED
+    alike = _possible("x", "y", percent) & (small | (_estimate("x", "y") >= percent / 100 - SLACK))
     led = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     close = led.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), (F.col("b") == F.col("y.id")) & alike)
     links = kept(_confirmed(close.select("a", "b"), sets, percent), "near-duplicates")
