@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefns import shift
+from tidemark.operators.keyed_table import by_day
 from tidemark.operators.lateness import mark_late
 from tidemark.session import checkpoint_root
 from tidemark.streaming.state import VersionedTable, write_slice
@@ -26,7 +27,7 @@ class LateUpdatingTotals:
         self.window = window
         self.delay = delay
         self.key = key
-        self.table = totals_upsert(f"{self.folder}/totals", [key, "window_start"], "amount")
+        self.table = totals_upsert(f"{self.folder}/totals", [key, "window_start"], "amount", by_day("window_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

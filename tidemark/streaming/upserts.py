@@ -1,45 +1,39 @@
 """Keyed tables maintained by merging slices of a feed (insert new keys, update others).
 
-``KeyedUpsert`` keeps the table as versions of a ``VersionedTable``: merging a slice reads
-the latest version, combines it with the slice's summary per key and commits the next
-version, recording the slice id.  A slice already recorded is skipped, so re-running a
-merge or replaying a micro-batch changes nothing, and a stopped job resumes from the
-latest committed version.  The combine step must not depend on slice order (sums, or
-"greatest version wins"), so the final table is the same however the feed is sliced.
+Merging a slice sums it up per key and merges the sums into a ``KeyedTable``, which rewrites only
+the slots whose keys occur in the slice.  A slice merged before is skipped, so re-running a merge or
+replaying a micro-batch changes nothing, and a stopped job resumes with the next slice.  The combine
+step does not depend on slice order (sums, or "greatest version wins"), so the final table is the
+same however the feed is sliced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.keyed_table import KeyedTable, by_hash
 from tidemark.operators.temporal import VERSION_ORDER, version_struct
-from tidemark.streaming.state import VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 class KeyedUpsert:
-    def __init__(self, folder: str, summarize: Step, combine: Step):
+    def __init__(self, folder: str, summarize: Step, combine: Step, slot: Column):
         self.folder = folder.rstrip("/")
         self.summarize = summarize
         self.combine = combine
+        self.slot = slot
+
+    def _table(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{self.folder}/table", self.combine, self.slot)
 
     def merge(self, slice_df: DataFrame, slice_id: int) -> bool:
         """Merge one slice; returns False when the slice was merged before."""
-        spark = slice_df.sparkSession
-        table = VersionedTable(spark, f"{self.folder}/table")
-        if table.applied(slice_id):
-            return False
-        latest = table.latest_version()
-        current = table.read_latest()
-        part = self.summarize(slice_df)
-        both = part if current is None else current.unionByName(part)
-        table.commit(self.combine(both), (latest or 0) + 1, slice_id)
-        return True
+        return self._table(slice_df.sparkSession).merge(self.summarize(slice_df), slice_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch, batch_id)
@@ -49,11 +43,10 @@ class KeyedUpsert:
         return (w.trigger(availableNow=True) if available_now else w).start()
 
     def result(self, spark: SparkSession) -> DataFrame | None:
-        table = VersionedTable(spark, f"{self.folder}/table")
-        return table.read_latest()
+        return self._table(spark).read()
 
 
-def totals_upsert(folder: str, keys: list[str], value: str) -> KeyedUpsert:
+def totals_upsert(folder: str, keys: list[str], value: str, slot: Column | None = None) -> KeyedUpsert:
     """Per key: total of non-null ``value`` (null while all are null) and row count."""
 
     def summarize(df: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def totals_upsert(folder: str, keys: list[str], value: str) -> KeyedUpsert:
     def combine(df: DataFrame) -> DataFrame:
         return df.groupBy(*keys).agg(F.sum("total").cast("long").alias("total"), F.sum("line_count").cast("long").alias("line_count"))
 
-    return KeyedUpsert(folder, summarize, combine)
+    return KeyedUpsert(folder, summarize, combine, by_hash(keys) if slot is None else slot)
 
 
 def latest_version_upsert(folder: str, key: str, payload: list[str]) -> KeyedUpsert:
@@ -74,4 +67,4 @@ def latest_version_upsert(folder: str, key: str, payload: list[str]) -> KeyedUps
         best = df.groupBy(key).agg(F.max(version_struct(fields)).alias("_v"))
         return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in fields], "_v.version_time", "_v.change_seq")
 
-    return KeyedUpsert(folder, lambda df: combine(df.select(*cols)), combine)
+    return KeyedUpsert(folder, lambda df: combine(df.select(*cols)), combine, by_hash([key]))
