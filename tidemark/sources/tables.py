@@ -80,6 +80,10 @@ def read_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "user_versions", USER_VERSION_SCHEMA)
 
 
+def read_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "profile_changes", PROFILE_CHANGE_SCHEMA)
+
+
 def read_profile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "profile_batches", PROFILE_BATCH_SCHEMA)
 

@@ -9,7 +9,7 @@ moves the watermark on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefns import duration_micros, window_row_time
@@ -22,15 +22,28 @@ def stream_union_filter(web: DataFrame, store: DataFrame, threshold: int = 2) ->
     return union_filter(merged, threshold)
 
 
-def stream_user_join(orders: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
+SALTS = 16
+
+
+def salted_join(orders: DataFrame, versions: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Inner join of orders to the versions of their user, a user's orders dealt over ``SALTS`` keys.
+
+    Join state lies where its key hashes to, so a buyer with a tenth of all orders would fill one
+    state partition.  Orders take one salt each; the far fewer versions are kept under every salt.
+    """
+    o = orders.withColumn("_salt", F.pmod("order_id", F.lit(SALTS)).cast("int"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    v = versions.withColumnRenamed("user_id", "_version_user").withColumn("_version_salt", salts)
+    same = (o["user_id"] == v["_version_user"]) & (o["_salt"] == v["_version_salt"])
+    return o.join(v, same if condition is None else same & condition).drop("_salt", "_version_salt", "_version_user")
+
+
+def stream_user_join(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Every order line with every profile row of its user, whichever arrives first.
 
-    Without watermarks Spark keeps both sides' join state for ever, as an unbounded
-    join must; only the inner join is allowed this way.
+    Without watermarks Spark keeps both sides' join state for ever, as an unbounded join must.
     """
-    o = orders.select("order_id", "user_id", "product", "amount")
-    v = versions.select(F.col("user_id").alias("_vu"), "display_name", "age", "change_seq")
-    j = o.join(v, o["user_id"] == v["_vu"], how)
+    j = salted_join(orders.select("order_id", "user_id", "product", "amount"), versions.select("user_id", "display_name", "age", "change_seq"))
     return j.select("order_id", "user_id", "product", "amount", "display_name", "age", "change_seq")
 
 
@@ -107,6 +120,7 @@ def stream_cascade(orders: DataFrame, delay: str = "5 seconds", target: str = TA
 
 
 __all__ = [
+    "salted_join",
     "stream_cascade",
     "stream_distinct_products",
     "stream_interval_join",

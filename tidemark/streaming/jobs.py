@@ -24,6 +24,7 @@ from tidemark.streaming.held_joins import HeldIntervalJoin, left_join_within_5s,
 from tidemark.streaming.ingest import OrderIngest, ProfileBatchIngest
 from tidemark.streaming.late_updates import LateUpdatingTotals
 from tidemark.streaming.late_windows import LateDropWindows
+from tidemark.streaming.sales_report import SalesReport
 from tidemark.streaming.upserts import latest_version_upsert, totals_upsert
 
 
@@ -281,3 +282,13 @@ def stream_interval_join_left_5s(spark: SparkSession, data_dir: str) -> DataFram
 def stream_left_interval_join_tumble_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts per 5-second window of web lines left-joined to profile changes within 50 seconds."""
     return _held_join(spark, data_dir, "stream_left_interval_join_tumble_5s", totals_within_50s, "50 seconds", "5 seconds")
+
+
+def stream_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly figures per product over both feeds, revised by late lines and late profile changes."""
+    folder = fresh_folder(spark, "stream_sales_report")
+    web, store = (_orders(spark, data_dir, feed).withColumn("feed", F.lit(feed)) for feed in ("web", "store"))
+    changes = stream_table(spark, table_path(data_dir, "profile_changes"), PROFILE_CHANGE_SCHEMA, FILES_PER_BATCH)
+    job = SalesReport(folder)
+    _run(job.start(web.unionByName(store), changes, f"{folder}/_checkpoint"))
+    return job.result(spark)
