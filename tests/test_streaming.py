@@ -126,7 +126,7 @@ def test_profile_batch_ingest_skips_loaded_batches(spark, small, scratch):
 
 def test_changelog_stream_equals_batch(spark, small, scratch):
     files = split_files(f"{small}/web_orders.parquet", f"{scratch}/src")
-    job = ChangelogStream(f"{scratch}/job", ["user_id", "product"], "amount", ["arrival_time", "order_id"])
+    job = ChangelogStream(f"{scratch}/job")
     run_in_two_stops(job, orders_stream(spark), files, scratch)
     assert_same(job.result(spark).toPandas(), highs.user_product_changelog(spark, small).toPandas())
 

@@ -1,86 +1,81 @@
 """The running-total changelog on a stream read in arrival order.
 
-Per micro-batch, each key's total, row count and last version so far are read from the
-state table, the batch's changelog is computed by ``retract_changelog`` continuing from
-them, appended as the batch's slice of the output, and the state is advanced.  A replayed
-batch reads the same earlier state and rewrites the same slice and version.
+Every key's total and last version lie in Spark's state store.  A micro-batch reads and writes only
+the state of users who occur in it, and Spark's file sink adds each micro-batch to the output once,
+also after a stop.  A user's products are dealt over ``PARTS`` state entries, so a buyer with very
+many lines is worked on by several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from tidemark.operators.changelog import retract_changelog
-from tidemark.streaming.state import VersionedTable, read_slices, write_slice
+from tidemark.sources.tables import read_if_written
 
+PARTS = 4
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` where a null key equals a null key; on a full join each key is
-    taken from whichever side has the row."""
-    r = right.withColumn("_in_right", F.lit(True))
-    l_ = left.withColumn("_in_left", F.lit(True))
-    for k in keys:
-        r = r.withColumnRenamed(k, f"_s_{k}")
-    cond = [l_[k].eqNullSafe(r[f"_s_{k}"]) for k in keys]
-    j = l_.join(r, cond, how)
-    if how == "full":
-        for k in keys:
-            j = j.withColumn(k, F.when(F.col("_in_left").isNotNull(), F.col(k)).otherwise(F.col(f"_s_{k}")))
-    return j.drop("_in_left", "_in_right", *[f"_s_{k}" for k in keys])
+
+class RunningTotals(StatefulProcessor):
+    """Emits, for each row that changes the total of its product, the old total withdrawn and the new one."""
+
+    def __init__(self, order: Sequence[str]):
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.held = handle.getValueState("totals", "products array<string>, totals array<bigint>, versions array<bigint>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers) -> Iterator[Row]:
+        held = self.held.get()
+        totals = {p: (total, version) for p, total, version in zip(*held)} if held else {}
+        for row in sorted(rows, key=lambda r: [r[c] for c in self.order]):
+            product = row["product"]
+            old, version = totals.get(product, (None, 0))
+            new = (old or 0) + row["amount"]
+            if new == old:
+                continue
+            if version:
+                yield Row(user_id=key[0], product=product, version=version, is_add=False, total=old)
+            totals[product] = new, version + 1
+            yield Row(user_id=key[0], product=product, version=version + 1, is_add=True, total=new)
+        self.held.update((list(totals), [t for t, _ in totals.values()], [v for _, v in totals.values()]))
+
+    def close(self) -> None:
+        pass
 
 
 class ChangelogStream:
-    def __init__(self, folder: str, keys: Sequence[str], value: str, order: Sequence[str]):
-        self.folder = folder.rstrip("/")
-        self.keys = list(keys)
-        self.value = value
+    """Totals of ``amount`` per user and product, rows taken in the given order within a micro-batch."""
+
+    SCHEMA = "user_id long, product string, version long, is_add boolean, total long"
+
+    def __init__(self, folder: str, order: Sequence[str] = ("arrival_time", "order_id")):
+        self.output = f"{folder.rstrip('/')}/changelog"
         self.order = list(order)
 
-    @property
-    def output(self) -> str:
-        return f"{self.folder}/changelog"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = VersionedTable(spark, f"{self.folder}/state")
-        prev = state.read_latest(before=batch_id)
-        rows = batch.where(F.col(self.value).isNotNull()).persist()
-        if prev is not None:
-            rows_in = _null_safe_join(rows, prev, self.keys, "left")
-        else:
-            rows_in = rows
-        log = retract_changelog(rows_in, self.keys, self.value, self.order).persist()
-        write_slice(log, self.output, batch_id)
-
-        batch_sum = rows.groupBy(*self.keys).agg(
-            F.sum(F.col(self.value).cast("long")).alias("_bt"), F.count(F.lit(1)).alias("_bn")
-        )
-        last_version = log.where("is_add").groupBy(*self.keys).agg(F.max("version").alias("_bv"))
-        step = _null_safe_join(batch_sum, last_version, self.keys, "left")
-        if prev is None:
-            nxt = step.select(
-                *self.keys, F.col("_bt").alias("_init_total"), F.col("_bn").alias("_init_n"),
-                F.coalesce(F.col("_bv"), F.lit(0)).cast("long").alias("_init_version"),
-            )
-        else:
-            j = _null_safe_join(prev, step, self.keys, "full")
-            nxt = j.select(
-                *self.keys,
-                (F.coalesce("_init_total", F.lit(0)) + F.coalesce("_bt", F.lit(0))).cast("long").alias("_init_total"),
-                (F.coalesce("_init_n", F.lit(0)) + F.coalesce("_bn", F.lit(0))).cast("long").alias("_init_n"),
-                F.coalesce("_bv", "_init_version", F.lit(0)).cast("long").alias("_init_version"),
-            )
-        state.commit(nxt, batch_id, batch_id)
-        log.unpersist()
-        rows.unpersist()
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The changelog as a streaming DataFrame; rows without an amount change nothing."""
+        counted = stream.where(F.col("amount").isNotNull())
+        part = F.pmod(F.xxhash64("product"), F.lit(PARTS)).alias("part")
+        keyed = counted.select("user_id", part, "product", "amount", *self.order).groupBy("user_id", "part")
+        return keyed.transformWithState(RunningTotals(self.order), self.SCHEMA, "Append", "None")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        return (w.trigger(availableNow=True) if available_now else w).start()
+        """Start the job; this kind of state needs the RocksDB store, which only this query is given."""
+        spark = stream.sparkSession
+        before = spark.conf.get(PROVIDER)
+        spark.conf.set(PROVIDER, ROCKS_DB)
+        try:
+            w = self.changes(stream).writeStream.format("parquet").option("path", self.output).option("checkpointLocation", checkpoint)
+            return (w.trigger(availableNow=True) if available_now else w).start()
+        finally:
+            spark.conf.set(PROVIDER, before)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_slices(spark, self.output)
+        written = read_if_written(spark, self.output)
+        return spark.createDataFrame([], self.SCHEMA) if written is None else written

@@ -146,7 +146,7 @@ def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_product_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of running totals per (user, product) over the web stream."""
     folder = fresh_folder(spark, "user_product_changelog")
-    job = ChangelogStream(folder, ["user_id", "product"], "amount", ["arrival_time", "order_id"])
+    job = ChangelogStream(folder)
     _run(job.start(_orders(spark, data_dir), f"{folder}/_checkpoint"))
     return job.result(spark).select("user_id", "product", "version", "is_add", "total")
 
