@@ -160,23 +160,41 @@ def test_late_updating_totals_equal_batch(spark, small, scratch):
     assert_same(job.result(spark).select("feed", "window_start", "line_count", "total").toPandas(), expected.toPandas())
 
 
-def test_arrival_enrichment_sees_profiles_added_later(spark, small, scratch):
-    job = ArrivalEnrichment(f"{scratch}/job")
-    vfiles = split_files(f"{small}/user_versions.parquet", f"{scratch}/v", parts=2, order=("version_time", "change_seq"))
-    vin = os.path.join(scratch, "vin")
-    os.makedirs(vin)
-    os.link(vfiles[0], os.path.join(vin, "a.parquet"))
-
-    def vs():
-        return stream_table(spark, vin, USER_VERSION_SCHEMA)
-
-    job.land_profiles(vs(), f"{scratch}/ckv").awaitTermination()
-    os.link(vfiles[1], os.path.join(vin, "b.parquet"))
-    job.land_profiles(vs(), f"{scratch}/ckv").awaitTermination()
-    job.start(stream_table(spark, f"{small}/web_orders.parquet", ORDER_SCHEMA), f"{scratch}/cko").awaitTermination()
+def test_arrival_enrichment_over_several_batches_and_a_stop(spark, small, scratch):
+    days = ["2026-03-09", "2026-03-16", "2026-03-23", "2100-01-01"]
+    since = "1900-01-01"
+    for name in ("orders", "versions"):
+        os.makedirs(f"{scratch}/{name}")
+    job = ArrivalEnrichment(f"{scratch}/job", out_of_order="1 hour")
+    for i, day in enumerate(days):  # each week's changes and orders are delivered together
+        for name, table, time in (("orders", "web_orders", "arrival_time"), ("versions", "user_versions", "version_time")):
+            week = spark.read.parquet(f"{small}/{table}.parquet").where(f"{time} > '{since}' and {time} <= '{day}'").coalesce(1)
+            week.write.parquet(f"{scratch}/{name}-{i}")
+            made = next(f for f in os.listdir(f"{scratch}/{name}-{i}") if f.endswith(".parquet"))
+            os.link(f"{scratch}/{name}-{i}/{made}", f"{scratch}/{name}/{i}.parquet")
+        since = day
+        orders, versions = stream_table(spark, f"{scratch}/orders", ORDER_SCHEMA), stream_table(spark, f"{scratch}/versions", USER_VERSION_SCHEMA)
+        job.start(orders, versions, f"{scratch}/_checkpoint").awaitTermination()
     assert_same(job.result(spark).toPandas(), profiles.enrich_age_on_arrival(spark, small).toPandas())
 
 
+def test_state_holds_only_versions_that_orders_can_still_need():
+    class Held:
+        value = None
+        get = lambda self: self.value
+        update = lambda self, value: setattr(self, "value", value)
+
+    from pyspark.sql import Row
+    from tidemark.streaming.enrich import KnownVersions
+
+    processor = KnownVersions("10 seconds")
+    processor.held = Held()
+    row = lambda at, seq=None: Row(order_id=1, user_handle="h", product="p", amount=1, at=at * 1_000_000, change_seq=seq, age=seq)
+    got = list(processor.handleInputRows(("h", 0), iter([row(100), *(row(t, t) for t in range(1, 120))]), None))
+    assert [r["known_version"] for r in got] == [100]
+    assert processor.held.value[1] == list(range(90, 120))
+
+
 def test_stream_ingest_jobs_on_odd_tables(spark, data_root):
     from tests.compare import duck
     from tidemark.plans.ingest import STREAM_INGEST_WEB_ORDERS_SQL

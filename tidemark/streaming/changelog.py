@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tidemark.sources.tables import read_if_written
+from tidemark.streaming.keyed_state import write_table
 
 PARTS = 4
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class RunningTotals(StatefulProcessor):
@@ -66,15 +65,7 @@ class ChangelogStream:
         return keyed.transformWithState(RunningTotals(self.order), self.SCHEMA, "Append", "None")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        """Start the job; this kind of state needs the RocksDB store, which only this query is given."""
-        spark = stream.sparkSession
-        before = spark.conf.get(PROVIDER)
-        spark.conf.set(PROVIDER, ROCKS_DB)
-        try:
-            w = self.changes(stream).writeStream.format("parquet").option("path", self.output).option("checkpointLocation", checkpoint)
-            return (w.trigger(availableNow=True) if available_now else w).start()
-        finally:
-            spark.conf.set(PROVIDER, before)
+        return write_table(self.changes(stream), self.output, checkpoint, available_now)
 
     def result(self, spark: SparkSession) -> DataFrame:
         written = read_if_written(spark, self.output)

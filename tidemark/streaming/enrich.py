@@ -1,65 +1,83 @@
 """Enrichment of a stream of orders from a profile dimension that keeps changing.
 
-The profile changes are themselves a stream, landed as they come into a dimension
-folder.  Each micro-batch of orders reads that folder as it stands and takes, for each
-order, the version of its handle known at the order's arrival (greatest by
-(version_time, change_seq) with version_time <= arrival_time), or age 0.  Orders never
-wait for the profile side, and changes landed after the job started are seen by the
-next micro-batch (a stream-static join would keep the snapshot it started with).
+Orders and profile changes come as two streams and meet by login handle.  Each handle's versions lie
+in Spark's state store: the one in effect when its last order arrived, and those that followed.
+Older ones are dropped, so a micro-batch costs what it brings, however old the change log is.
+Orders never wait for the profile side: each takes the greatest version known that took effect by
+its arrival, or age 0.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from tidemark.operators.temporal import as_of_join
-from tidemark.sources.tables import USER_VERSION_SCHEMA
-from tidemark.streaming.state import read_slices, write_slice
+from tidemark.functions.timefns import duration_micros
+from tidemark.sources.tables import read_if_written
+from tidemark.streaming.keyed_state import write_table
 
 ENRICHED = ["order_id", "user_handle", "product", "amount"]
+SALTS = 2  # state entries of a handle, each with all versions and a part of the orders; raise it if one handle dominates
+OUT_OF_ORDER = "7 days"  # by which orders of one handle may reach the job out of arrival order
+
+
+class KnownVersions(StatefulProcessor):
+    """Gives each order the version of its handle in effect when it arrived."""
+
+    def __init__(self, out_of_order: str):
+        self.slack = duration_micros(out_of_order)
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.held = handle.getValueState("versions", "at array<bigint>, change_seq array<bigint>, age array<int>")
 
-def enrich_on_arrival(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    j = as_of_join(orders, versions, "user_handle", "arrival_time", "handle", ["age"], how="left")
-    hit = F.col("_version").isNotNull()
-    return j.select(
-        *ENRICHED,
-        F.when(hit, F.col("_version.age")).otherwise(F.lit(0)).cast("int").alias("age"),
-        F.col("_version.change_seq").alias("known_version"),
-    )
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers) -> Iterator[Row]:
+        rows = list(rows)
+        held = self.held.get()
+        changes = {(r["at"], r["change_seq"], r["age"]) for r in rows if r["change_seq"] is not None}
+        versions = sorted({*zip(*held), *changes} if held else changes, key=lambda v: v[:2])
+        orders = sorted((r for r in rows if r["change_seq"] is None), key=lambda r: r["at"])
+        current = -1
+        for row in orders:
+            while current + 1 < len(versions) and versions[current + 1][0] <= row["at"]:
+                current += 1
+            _, seq, age = versions[current] if current >= 0 else (None, None, 0)
+            yield Row(**{c: row[c] for c in ENRICHED}, age=age, known_version=seq)
+        if orders:
+            needed = [i for i, v in enumerate(versions) if v[0] <= orders[-1]["at"] - self.slack]
+            versions = versions[needed[-1] if needed else 0 :]
+        if changes or orders:
+            self.held.update(tuple(list(c) for c in zip(*versions)) or ([], [], []))
+
+    def close(self) -> None:
+        pass
 
 
 class ArrivalEnrichment:
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-        self.dimension = f"{self.folder}/profiles"
-        self.output = f"{self.folder}/enriched"
-
-    def land_profiles(self, versions: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        """Append the profile-change stream to the dimension folder as it arrives."""
-        w = versions.writeStream.format("parquet").option("path", self.dimension).option("checkpointLocation", checkpoint)
-        return (w.trigger(availableNow=True) if available_now else w).start()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        dim = spark.read.schema(USER_VERSION_SCHEMA).parquet(self.dimension)
-        # only versions of handles in this micro-batch, known by its last arrival, take part:
-        # the as-of scan grows with the batch, not with the dimension
-        last = batch.agg(F.max(F.unix_micros("arrival_time")).alias("m")).first()["m"]
-        if last is not None:
-            dim = dim.where(F.col("version_time") <= F.timestamp_micros(F.lit(last)))
-        handles = batch.select(F.col("user_handle").alias("handle")).where(F.col("handle").isNotNull()).distinct()
-        dim = dim.join(handles, "handle", "left_semi")
-        write_slice(enrich_on_arrival(batch, dim), self.output, batch_id)
-        batch.unpersist()
-
-    def start(self, orders: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = orders.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        return (w.trigger(availableNow=True) if available_now else w).start()
+    SCHEMA = "order_id long, user_handle string, product string, amount int, age int, known_version long"
+
+    def __init__(self, folder: str, out_of_order: str = OUT_OF_ORDER):
+        self.output = f"{folder.rstrip('/')}/enriched"
+        self.out_of_order = out_of_order
+
+    def enriched(self, orders: DataFrame, versions: DataFrame) -> DataFrame:
+        """The enriched orders as a streaming DataFrame; those without a handle need no state."""
+        salt = F.pmod("order_id", F.lit(SALTS)).cast("int").alias("salt")
+        none = lambda kind: F.lit(None).cast(kind)
+        asked = orders.where(F.col("user_handle").isNotNull()).select(
+            *ENRICHED, salt, F.unix_micros("arrival_time").alias("at"), none("long").alias("change_seq"), none("int").alias("age"))
+        changed = versions.select(
+            none("long").alias("order_id"), F.col("handle").alias("user_handle"), none("string").alias("product"), none("int").alias("amount"),
+            F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.unix_micros("version_time").alias("at"), "change_seq", "age")
+        known = asked.unionByName(changed).groupBy("user_handle", "salt").transformWithState(KnownVersions(self.out_of_order), self.SCHEMA, "Append", "None")
+        unnamed = orders.where(F.col("user_handle").isNull()).select(*ENRICHED, F.lit(0).alias("age"), none("long").alias("known_version"))
+        return known.unionByName(unnamed)
+
+    def start(self, orders: DataFrame, versions: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return write_table(self.enriched(orders, versions), self.output, checkpoint, available_now)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_slices(spark, self.output)
+        written = read_if_written(spark, self.output)
+        return spark.createDataFrame([], self.SCHEMA) if written is None else written

@@ -152,12 +152,13 @@ def stream_user_product_changelog(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_enrich_age_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders enriched with the age known at arrival; profile changes arrive as a stream too."""
+    """Orders enriched with the age known at arrival; profile changes arrive as a stream too.
+
+    All changes that wait when the job starts come first, so no order misses one that was in effect."""
     folder = fresh_folder(spark, "enrich_age_on_arrival")
     job = ArrivalEnrichment(folder)
     versions = stream_table(spark, table_path(data_dir, "user_versions"), USER_VERSION_SCHEMA)
-    _run(job.land_profiles(versions, f"{folder}/_checkpoint_profiles"))
-    _run(job.start(_orders(spark, data_dir), f"{folder}/_checkpoint_orders"))
+    _run(job.start(_orders(spark, data_dir), versions, f"{folder}/_checkpoint"))
     return job.result(spark).select("order_id", "user_handle", "product", "amount", "age", "known_version")
 
 
