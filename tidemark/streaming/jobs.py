@@ -19,6 +19,7 @@ from tidemark.streaming.buffered import BufferedAsOfJoin, StreamRecordHighs
 from tidemark.streaming.builtin import stream_interval_join, stream_union_filter, stream_user_join
 from tidemark.streaming.cascade import CascadedTargetCounts
 from tidemark.streaming.changelog import ChangelogStream
+from tidemark.streaming.continuous_sql import IntervalTotalsSql
 from tidemark.streaming.enrich import ArrivalEnrichment
 from tidemark.streaming.held_joins import HeldIntervalJoin, left_join_within_5s, tag_sides, totals_within_50s
 from tidemark.streaming.ingest import OrderIngest, ProfileBatchIngest
@@ -293,3 +294,14 @@ def stream_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SalesReport(folder)
     _run(job.start(web.unionByName(store), changes, f"{folder}/_checkpoint"))
     return job.result(spark)
+
+
+def stream_left_interval_totals_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval join and windows as one SQL statement over the order and profile-change streams, run to the end."""
+    job = IntervalTotalsSql(fresh_folder(spark, "stream_left_interval_totals_sql"))
+    for last in (False, True):
+        changes = stream_table(spark, table_path(data_dir, "profile_changes"), PROFILE_CHANGE_SCHEMA, FILES_PER_BATCH)
+        _run(job.start(_orders(spark, data_dir), changes))
+        if not last:
+            job.finish(spark)
+    return job.result(spark)
