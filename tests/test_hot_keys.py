@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tidemark.operators.changelog import retract_changelog
 from tidemark.operators.lateness import mark_late
+from tidemark.operators.prefix import TIES, Running, running_aggregates
 from tidemark.operators.temporal import as_of_join
 from tidemark.plans.highs import record_highs
 from tidemark.sources.tables import order_feeds, read_orders, read_user_versions
@@ -84,3 +85,15 @@ def test_keyless_scan_with_split_buckets(spark, odd, frame):
     split = running_aggregates(w, [], order, 3_600_000_000, aggs, frame, bucket_rows=2)
     whole = running_aggregates(w, ["_all"], order, 3_600_000_000, aggs, frame, hot_rows=NONE_HOT)
     assert_same(split.select("order_id", "m", "s").distinct().toPandas(), whole.select("order_id", "m", "s").distinct().toPandas())
+
+
+def test_a_crowded_instant_is_reduced_before_the_scan(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 k", "timestamp_seconds(if(id < 19000, 500, id % 1000)) t", "id v")
+    make = lambda hot: running_aggregates(rows, ["k"], ["t"], 10**8, [Running("top", "max", F.col("v")), Running("n", "sum", F.lit(1))], TIES, hot, None)
+    hot = make(ALL_HOT)
+    assert_same(hot.toPandas(), make(NONE_HOT).toPandas())
+    # no window of the plan sorts the rows themselves, only one row per key and instant
+    per_instant = rows.select("k", "t").distinct().count()
+    hot.write.format("noop").mode("overwrite").save()
+    plan = hot._jdf.queryExecution().optimizedPlan().toString()
+    assert per_instant < 1100 and all("Aggregate" in part for part in plan.split("Window")[1:])

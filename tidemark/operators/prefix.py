@@ -126,6 +126,7 @@ def running_aggregates(
     d, kcols = _key_columns(df, keys)
     for a in aggregates:
         d = d.withColumn(f"_v_{a.name}", a.value)
+    scan = _by_instant if frame == TIES else _bucketed
     t = F.unix_micros(F.col(order[0]))
     stats = [F.count(F.lit(1)).alias("_cnt"), F.min(t).alias("_lo"), F.max(t).alias("_hi")]
     if keys and hot_rows is None:
@@ -138,7 +139,7 @@ def running_aggregates(
             width = _width(row["_cnt"], row["_lo"], row["_hi"], bucket_micros, bucket_rows)
             largest = row["_cnt"] or 0
         d = d.withColumn("_b", floor_div(t, width))
-        return _finish(_bucketed(d, kcols, order, aggregates, frame, bucket_rows, largest))
+        return _finish(scan(d, kcols, order, aggregates, frame, bucket_rows, largest))
     hot = d.groupBy(*kcols).agg(*stats).where(F.col("_cnt") > F.lit(hot_rows))
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     if bucket_rows is None:
@@ -156,7 +157,7 @@ def running_aggregates(
     tagged = d.join(hot_side, on=kcols, how="left")
     cold = _plain(tagged.where(F.col("_width").isNull()), kcols, order, aggregates, frame)
     warm = tagged.where(F.col("_width").isNotNull()).withColumn("_b", floor_div(t, F.col("_width")))
-    warm = _bucketed(warm, kcols, order, aggregates, frame, bucket_rows, largest).drop("_b")
+    warm = scan(warm, kcols, order, aggregates, frame, bucket_rows, largest).drop("_b")
     return _finish(cold.drop("_width").unionByName(warm.drop("_width")))
 
 
@@ -226,6 +227,18 @@ def _bucketed(d: DataFrame, kcols, order, aggregates, frame, bucket_rows: int |
     return out.drop(*[f"_q_{a.name}" for a in aggregates], "_s")
 
 
+def _by_instant(d: DataFrame, kcols, order, aggregates, frame, bucket_rows: int | None = None, largest: int = 0) -> DataFrame:
+    """The scan of a frame with ties: rows of one key at one instant share their result.
+
+    They are first reduced to one row, combined map-side, so an instant with very many rows is no
+    window task of its own; the results are joined back to the rows.
+    """
+    at = [*kcols, "_b", order[0]]
+    instants = d.groupBy(*at).agg(*[_agg(a.kind, F.col(f"_v_{a.name}")).alias(f"_v_{a.name}") for a in aggregates])
+    scanned = _bucketed(instants, kcols, order, aggregates, THROUGH, bucket_rows, largest)
+    return d.join(scanned.select(*at, *[a.name for a in aggregates]), at)
+
+
 def time_bucket(ts: str | Column, size_micros: int) -> Column:
     """Bucket number of a timestamp: epoch microseconds divided by ``size_micros``, rounded down."""
     c = F.col(ts) if isinstance(ts, str) else ts

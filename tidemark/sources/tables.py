@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import fresh_folder
+
 ORDER_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -71,6 +73,16 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    For results that several later steps read: each starts from the files, not from the beginning.
+    """
+    folder = fresh_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_orders(spark: SparkSession, data_dir: str, feed: str = "web") -> DataFrame:
     """One order feed: ``feed`` is ``"web"`` or ``"store"``."""
     return _read(spark, data_dir, FEEDS[feed], ORDER_SCHEMA)
