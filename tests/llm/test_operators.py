@@ -16,7 +16,7 @@ from tidemark.llm.bpe import Vocabulary, decode_tokens, default_ranks, encode_an
 from tidemark.llm.components import components
 from tidemark.llm.language import identify, learn_languages
 from tidemark.llm.mixing import fair_targets, mix, mixing_plan
-from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.near_duplicates import _full_sets, near_duplicates, rare_shingles
 from tidemark.llm.quality import log_ratios, quality_scores, with_verdict
 from tidemark.llm.repeated_lines import without_repeated_lines
 from tidemark.llm.sharding import shard_by_metadata, with_slots
@@ -186,6 +186,17 @@ def test_short_near_duplicates_are_all_found(spark):
     assert near_duplicates(rows, words=4).where("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_texts_that_share_a_phrase_are_not_compared_with_all_others(spark):
+    def work(n):
+        sets = _full_sets(frame(spark, [f"thank you for your w{i}" for i in range(n)]).withColumnRenamed("doc_id", "id"), 4)
+        return rare_shingles(sets, 80).groupBy("rare").count().selectExpr("sum(count * count)").first()[0]
+
+    assert work(8000) < 3 * work(4000)
+    rows = frame(spark, [f"thank you for your w{i // 2}" for i in range(4000)] + [f"{'so many thanks to you and to ' * 3} w{i}" for i in range(300)])
+    got = near_duplicates(rows, words=4).where("doc_id < 4000")
+    assert got.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

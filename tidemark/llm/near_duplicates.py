@@ -3,14 +3,16 @@
 Each document's set of shingle hashes fills ``REGISTERS`` buckets.  A bucket keeps its smallest hash
 as the count of leading zeros and a few mantissa bits, 16 bits in all.  Documents whose registers
 agree on a whole band become candidates; the share of agreeing registers, corrected for chance
-collisions, estimates the similarity of large sets; the full sets decide.  Before them stands a parity
-sketch: bits that differ are never more than the shingles that differ, so it rules pairs out without
-error.  Small sets fill many registers with the same few hashes, so only the parity sketch sifts them.
+collisions, estimates the similarity, with an allowance that grows as sets get smaller; the full sets
+decide.  Before them stands a parity sketch: bits that differ are never more than the shingles that
+differ, so it rules pairs out without error.
 
 Copies with equal sets are one class from the start, so only one of them is compared.  Candidates
 are first compared with the first document of their bucket, which settles groups of near copies at
 a cost that grows with their size and not its square.  Only documents of a bucket that are then
-still in different groups are compared with each other.
+still in different groups are compared with each other.  Where a bucket holds many of those, as texts
+that share a common phrase do, they must also have one of their rarest shingles in common, which two
+similar sets always have.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 BANDS, BAND_REGISTERS = 42, 6  # misses a pair of similarity 0.8 three times in a million
 PARITY_BITS = 2048
-SLACK = 0.13  # standard error of an estimate at 0.8 is 0.03
-ESTIMATED = 4 * REGISTERS  # shingles from which registers are independent enough for that error
+SLACK = 0.13  # allowed error of an estimate at 0.8, five standard errors if all registers have a hash of their own
+CROWD = 32  # documents in one bucket that are still compared pair by pair
+TALLIES = 1 << 18  # counters that tell common shingles from rare ones
 
 _PROBES = np.random.default_rng(77).integers(0, REGISTERS, (4096, REGISTERS))
 
@@ -127,6 +130,16 @@ def _estimate(a: str, b: str) -> Column:
     return 1 - unequal / REGISTERS / 0.75
 
 
+def _allowance(shingles: Column) -> Column:
+    """Five standard errors of the estimate for sets of so many shingles.
+
+    With a share ``f`` of the registers filled by the set itself and the others borrowed from those,
+    the variance is ``1 / f + 1 - f`` times that of independent registers.
+    """
+    filled = 1 - F.exp(-shingles / REGISTERS)
+    return SLACK * F.sqrt(1 / filled + 1 - filled)
+
+
 def _possible(a: str, b: str, percent: int) -> Column:
     """False only if the sets differ in too many shingles to be similar enough."""
     differing = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
@@ -160,6 +173,40 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(collect, f"id {_id_type(docs)}, shingles binary")
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """For each set its rarest shingles, so many that sets similar enough have one in common.
+
+    A set shares at least ``percent`` of its shingles with any set that similar.  In one order of all
+    shingles, the first of those it shares is therefore among its first ones, one more than it may lack;
+    the same holds for the other set.  Any order will do; the rarest come first by a table of counters
+    of fixed size, so that common phrases bring no texts together.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(TALLIES, np.int64)
+        for batch in batches:
+            shingles = np.concatenate([np.frombuffer(held.as_buffer(), np.uint64) for held in batch["shingles"]])
+            counts += np.bincount((shingles % TALLIES).astype(np.int64), minlength=TALLIES)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    rows = sets.select("shingles").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(TALLIES, np.int64)
+    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for held in batch["shingles"]:
+                shingles = np.frombuffer(held.as_buffer(), np.uint64)
+                most = len(shingles) - -(-percent * len(shingles) // 100) + 1
+                chosen.append(shingles[np.lexsort((shingles, counts[(shingles % TALLIES).astype(np.int64)]))[:most]].view(np.int64))
+            ids = batch["id"].take(pa.array(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([*chosen, np.empty(0, np.int64)]))], ["id", "rare"])
+
+    return sets.select("id", "shingles").mapInArrow(choose, f"id {_id_type(sets)}, rare long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """Group documents linked by a shingle similarity of at least ``percent``.
 
@@ -179,17 +226,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     sets = kept(_full_sets(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), words), "near-duplicates")
     bits = kept(firsts.join(ids, "id", "left_semi").select("id", "n_shingles", "bits", "parity"), "near-duplicates")
 
-    small = F.least("x.n_shingles", "y.n_shingles") < ESTIMATED
-    alike = _possible("x", "y", percent) & (small | (_estimate("x", "y") >= percent / 100 - SLACK))
+    allowed = percent / 100 - _allowance(F.least("x.n_shingles", "y.n_shingles"))
+    alike = _possible("x", "y", percent) & (_estimate("x", "y") >= allowed)
     led = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     close = led.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), (F.col("b") == F.col("y.id")) & alike)
     links = kept(_confirmed(close.select("a", "b"), sets, percent), "near-duplicates")
 
     grouped = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")).drop("leader")
-    several = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    rest = kept(grouped.join(several, "band").join(bits, "id"), "near-duplicates")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-    across = rest.alias("x").join(rest.alias("y"), apart & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    spread = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    rest = kept(grouped.join(spread.where("low < high").select("band", "n"), "band"), "near-duplicates")
+    crowded = rest.where(F.col("n") > CROWD).select("id", "component").distinct()
+    rare = rare_shingles(sets.join(crowded, "id", "left_semi"), percent).join(crowded, "id").withColumnRenamed("rare", "key")
+    keyed = kept(rest.where(F.col("n") <= CROWD).select("id", "component", F.col("band").alias("key")).union(rare.select("id", "component", "key")).join(bits, "id"), "near-duplicates")
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    across = keyed.alias("x").join(keyed.alias("y"), apart & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     found = components(links.union(_confirmed(across, sets, percent)))
 
     groups = classes.join(found.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
