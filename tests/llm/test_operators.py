@@ -160,6 +160,21 @@ def test_top_products_match_all_products(spark):
     assert top_products(rows.limit(0), rows).count() == 0
 
 
+def test_top_products_over_many_buckets_and_query_groups(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.top_products.BUCKET_ROWS", 60)
+    monkeypatch.setattr("tidemark.llm.top_products.QUERY_ROWS", 20)
+    values = np.random.default_rng(5).integers(-50, 50, (900, 5)) * np.random.default_rng(6).integers(1, 60, (900, 1))
+    values[:200] = values[7]  # one length fills several buckets
+    values[300], values[301] = 2 * 10**7 * 256, -(2 * 10**7 * 256)  # their product leaves 64 bits
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<long>")
+    got = top_products(rows, rows.where("vec_id % 9 = 0 or vec_id = 300")).toPandas()
+    exact = values.astype(object) @ values.astype(object).T
+    for query, found in got.groupby("query_id"):
+        order = sorted((i for i in range(900) if i != query), key=lambda i: (-exact[query, i], i))[:5]
+        assert found.sort_values("rank").vec_id.tolist() == order and found.sort_values("rank").score.tolist() == [exact[query, i] for i in order]
+    assert got.query_id.nunique() == 101
+
+
 def test_near_duplicates_match_all_pairs(spark):
     pick = random.Random(5)
     texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(pick.choice([3, 12, 60, 200]))) for _ in range(60)]

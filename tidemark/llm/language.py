@@ -87,6 +87,7 @@ class LanguageModel:
     languages: list[str]
     log_prob: np.ndarray  # by language and bucket
     barred: np.ndarray  # by script and language: 0 for candidates, a prohibitive score for others
+    known: np.ndarray  # scripts that some language uses
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -101,8 +102,9 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     table[rows["bucket"], np.searchsorted(languages, rows["lang"])] = rows["n"]
     grams, letters = table[:BUCKETS] + SMOOTHING, table[BUCKETS:]
     candidate = letters >= MIN_SCRIPT_SHARE * np.maximum(letters.sum(0), 1)
-    candidate |= ~candidate.any(1, keepdims=True)  # a script that nobody was seen in excludes nobody
-    return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32).T.copy(), np.where(candidate, 0, -1e4).astype(np.float32))
+    known = candidate.any(1)
+    candidate |= ~known[:, None]  # a script that nobody was seen in excludes nobody
+    return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32).T.copy(), np.where(candidate, 0, -1e4).astype(np.float32), known)
 
 
 def _viterbi(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -141,8 +143,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
     """Predict the language of every whole text.
 
     Returns the id, ``lang_pred`` (the language with most letters), ``score`` (its share of the
-    letters) and ``spans``: stretches of one language as character offsets.  A text that is null
-    or has no letter is ``und`` with score 0 and no spans.
+    letters), ``known`` (the share of letters in scripts that some language uses) and ``spans``:
+    stretches of one language as character offsets.  A text that is null or has no letter is ``und``
+    with scores of 0 and no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -154,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
             n = len(piece)
             if not len(grams.at) or len(languages) == 1:
                 none = pa.array([[]] * n, SPANS)
-                yield pa.RecordBatch.from_arrays([piece["id"], pa.array([UNDETERMINED] * n), pa.array([0.0] * n), none], FIELDS)
+                yield pa.RecordBatch.from_arrays([piece["id"], pa.array([UNDETERMINED] * n), pa.array([0.0] * n), pa.array([0.0] * n), none], FIELDS)
                 continue
             scores = shared.value.barred[grams.scripts]
             for number, log_prob in enumerate(shared.value.log_prob):
@@ -166,6 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
             text = np.repeat(np.arange(n), np.diff(first))
             share = np.bincount(text * (len(languages) - 1) + path, letters, n * (len(languages) - 1)).reshape(n, -1)
             total = share.sum(1)
+            known = np.bincount(text, letters * shared.value.known[grams.scripts], n)
             chosen = np.where(total > 0, share.argmax(1), len(languages) - 1)
             opens = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path.astype(int), prepend=-1) != 0))
             closes = np.append(opens[1:], len(path)) - 1
@@ -176,16 +180,16 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -
             )
             bounds = pa.array(np.searchsorted(text[opens], np.arange(n + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [piece["id"], pa.array(languages).take(pa.array(chosen)), pa.array(share.max(1) / np.maximum(total, 1)), pa.ListArray.from_arrays(bounds, spans)], FIELDS
+                [piece["id"], pa.array(languages).take(pa.array(chosen)), pa.array(share.max(1) / np.maximum(total, 1)), pa.array(known / np.maximum(total, 1)), pa.ListArray.from_arrays(bounds, spans)], FIELDS
             )
 
     rows = docs.select(F.col(id_column).alias("id"), "text").mapInArrow(
-        predict, id_and(docs, id_column, "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
+        predict, id_and(docs, id_column, "lang_pred string, score double, known double, spans array<struct<start: int, end: int, lang: string>>")
     )
     return rows.withColumnRenamed("id", id_column)
 
 
-FIELDS = ["id", "lang_pred", "score", "spans"]
+FIELDS = ["id", "lang_pred", "score", "known", "spans"]
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import kept, read_table
+from tidemark.llm.tables import columns_of, kept, read_table
 from tidemark.llm.totals import running_total
 
 WEIGHTS = (1, 2, 3)  # dealt to the sources in code point order, over and over
@@ -71,10 +71,15 @@ def mixing_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document as often as the plan takes it, with its columns unchanged."""
-    plan = mixing_plan(docs, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    """The mixed corpus: each document as often as the plan takes it, with its columns unchanged.
+
+    Null and empty texts are left out.  Rows that share an id all appear as often as the one that the
+    plan takes most, so give each its own id where sources must meet their targets.
+    """
+    plan = mixing_plan(docs, seed).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    whole = docs.select(F.struct(*columns_of(docs)).alias("row")).where(F.col("row.text").rlike(WORD))
+    taken = whole.join(plan, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidemark.session import fresh_folder
@@ -28,3 +29,8 @@ def kept(df: DataFrame, job: str, schema: StructType | None = None, **options: o
 def id_and(docs: DataFrame, id_column: str, others: str) -> StructType:
     """A schema of ``id``, typed like the id column, and the columns of a DDL string."""
     return StructType([StructField("id", docs.schema[id_column].dataType), *StructType.fromDDL(others).fields])
+
+
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns, whatever characters their names have."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns]

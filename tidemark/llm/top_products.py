@@ -22,6 +22,7 @@ BUCKET_ROWS = 4096
 QUERY_ROWS = 1024
 FOCUS = 3  # strongest coordinates of a query that narrow a bucket
 SCALE = 256
+LIMIT = np.iinfo(np.int64).max
 EVERY = 50  # ids divisible by this are queries
 
 
@@ -82,6 +83,9 @@ def _search(queries: pa.Table, bucket: pa.Table, k: int) -> Iterator[tuple[int,
     for own, vector, least in zip(queries["vec_id"].to_pylist(), vectors, queries["least"].to_pylist()):
         near = held.near(vector, float("-inf") if least is None else least)
         ids, scores = held.ids[near], held.vectors[near] @ vector
+        if len(ids) and held.lengths[0] * np.sqrt((vector.astype(np.float64) ** 2).sum()) >= 2.0**62:  # products may leave 64 bits
+            about = held.vectors[near].astype(np.float64) @ vector.astype(np.float64)
+            scores = np.where(np.abs(about) < 2.0**63, scores, np.where(about > 0, LIMIT, -LIMIT))
         others = ids != own
         ids, scores = ids[others], scores[others]
         top = _best(scores, ids, k)
@@ -101,9 +105,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     """The k highest inner products of each query with all other vectors.
 
     Both tables have ``vec_id`` and an integer array ``vector``.  Returns query_id, rank from 1,
-    vec_id and score; ties go to the smaller vec_id, and a query never finds its own id.
+    vec_id and score; ties go to the smaller vec_id, and a query never finds its own id.  Vectors are
+    not null; repeated rows are found each.  A product beyond 64 bits counts as the largest they hold.
     """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     rows = kept(vectors.select("vec_id", "vector", length.alias("length")), "top-products")
     n = rows.count()
     if not n:
@@ -130,13 +135,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     deals = binned.groupBy("step").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("deals"))
     number = F.sum("deals").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
     numbered = deals.withColumn("before", F.coalesce(number, F.lit(0)))
-    buckets = deals.agg(F.sum("deals")).first()[0]
+    dealt = dict(deals.collect())  # one row for each of the bounds
+    starts = [sum(n for s, n in dealt.items() if s < i) for i in range(len(bounds) + 2)]
     bucketed = binned.join(numbered, "step").withColumn("bucket", (F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("deals"))).cast("long"))
 
-    group = F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1)))
-    asked = started.select(F.pmod(F.xxhash64("vec_id"), F.lit(query_groups)).cast("int").alias("group"), "vec_id", "vector", "least")
-    asked = asked.withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    held = bucketed.select(group.alias("group"), "bucket", "vec_id", "vector")
+    # a product is at most the two lengths multiplied, so short vectors of later buckets alone are out
+    own = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    needed = F.coalesce(F.try_divide(F.col("least") - 1.0, own) * (1 - 1e-9), F.lit(0.0))
+    first = F.element_at(F.lit(starts).cast("array<long>"), F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda b: b < needed)) + 1)
+    asked = started.select(F.pmod(F.xxhash64("vec_id"), F.lit(query_groups)).cast("int").alias("group"), "vec_id", "vector", "least", first.alias("first"))
+    last = F.lit(starts[-1] - 1).cast("long")
+    asked = asked.where(F.col("first") <= last).withColumn("bucket", F.explode(F.sequence("first", last))).drop("first")
+    wanted = asked.select(F.col("group").alias("by_group"), F.col("bucket").alias("wanted")).distinct()
+    held = bucketed.join(wanted, F.col("bucket") == F.col("wanted")).select(F.col("by_group").alias("group"), F.col("wanted").alias("bucket"), "vec_id", "vector")
 
     def search(queries: pa.Table, bucket: pa.Table) -> pa.Table:
         return _rows(_search(queries, bucket, k) if len(queries) and len(bucket) else iter(()))
