@@ -14,30 +14,32 @@ from tidemark.llm.language import UNDETERMINED, identify, learn_languages
 from tidemark.llm.mixing import mix
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.repeated_lines import without_repeated_lines
-from tidemark.llm.tables import kept, read_table
+from tidemark.llm.tables import columns_of, kept, read_table
 
 MIN_LANGUAGE_SHARE = 0.3  # of a text's letters in its main language
+MIN_KNOWN_SHARE = 0.5  # of a text's letters in scripts of the languages learned
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those without a main language."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    """Drop documents without letters, those without a main language and those in a script that no language uses."""
+    whole = docs.select(F.struct(*columns_of(docs)).alias("row"), "text")
     found = identify(whole, learn_languages(docs), id_column="row")
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)).select("row.*")
+    main = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
+    return found.where(main & (F.col("known") >= MIN_KNOWN_SHARE)).select("row.*")
 
 
 def without_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs; documents of which nothing is left go."""
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    rows = docs.select("doc_id", "text", F.struct(*columns_of(docs)).alias("row"))
     cleaned = without_repeated_lines(rows).where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_deleted_lines") == 0, F.col("row.n_chars")).otherwise(F.length("text").cast("long"))}
-    return cleaned.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
+    return cleaned.select(*[changed[c].alias(c) if c in changed else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies; rows that share its id stay with it."""
     later = near_duplicates(docs.select("doc_id", "text")).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(later, "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
