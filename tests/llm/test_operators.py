@@ -90,6 +90,38 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert len(got) == len(f"token={secret} and more") and got.endswith(" and more") and "Zz9Zz9" not in got and "the-end" not in got
 
 
+def test_all_mentions_of_a_person_share_a_surrogate(spark):
+    texts = [
+        "Mr. Otto Stone called. Mr. Stone's car, Otto Stone and Stone again; Otto left. Mail Stone.x@mail.example.com",
+        "Mrs Ada Stone met Herr O'Brien-Lund. Yesterday O'Brien-Lund wrote to Ada.",
+        "A Stone by the river, otto and Otto: nobody has a title here.",
+        "Госпожа Анна Белова и господин Белов. Белова ушла.",
+        "Mr. Stone",
+    ]  # made up
+    got = [r["text"] for r in replace_personal_data(frame(spark, texts)).orderBy("doc_id").collect()]
+    otto, stone = re.match(r"Mr\. (\w+) (\w+) called", got[0]).groups()
+    assert got[0].startswith(f"Mr. {otto} {stone} called. Mr. {stone}'s car, {otto} {stone} and {stone} again; {otto} left. Mail ")
+    ada, lund = re.match(rf"Mrs (\w+) {stone} met Herr (\w+)\.", got[1]).groups()
+    assert got[1].endswith(f"Yesterday {lund} wrote to {ada}.") and lund != stone
+    assert got[2] == texts[2] and got[4] == f"Mr. {stone}"
+    anna, belova, belov = re.match(r"Госпожа (\w+) (\w+) и господин (\w+)\.", got[3]).groups()
+    assert got[3].endswith(f". {belova} ушла.") and len({belova, belov, "Белова", "Белов"}) == 4
+    assert not {"Otto", "Stone", "Ada"} & {otto, stone, ada}
+
+
+def test_many_given_names_stay_distinct(spark):
+    names = [a + b + c for a in ("Ka", "Lo", "Mi", "Ne") for b in ("ra", "te", "vi", "su", "po") for c in ("n", "l", "s")]
+    got = replace_personal_data(frame(spark, [f"Mr. {n} Stone, then {n} alone" for n in names] * 2)).collect()
+    pairs = {re.match(r"Mr\. (\S+) \w+, then (\S+) alone", r["text"]).groups() for r in got}
+    assert len(pairs) == len(names) and all(a == b for a, b in pairs)
+
+
+def test_phone_numbers_match_with_and_without_country_code(spark):
+    got = replace_personal_data(frame(spark, ["+1 (212) 555-0007", "212-555-0007", "+1212 555-0007", "+44 212 555 0008"])).orderBy("doc_id").collect()
+    digits = [re.sub(r"\D", "", r["text"]) for r in got]
+    assert digits[0] == digits[2] == "1" + digits[1] and digits[3].startswith("44") and digits[3][2:] != digits[1]
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(2)
     plain = "river stone garden letter window market summer paper silver morning".split()

@@ -1,10 +1,15 @@
 """Personal data replaced by surrogates that read like the original.
 
-E-mail addresses, phone and card numbers, IP addresses, credentials and titled names are found by
-one pattern.  Each distinct entity gets a replacement derived from a secret key: of the same kind,
-in the same format and script, for names of the same gender.  The same entity gets the same
-surrogate in every document, however it is punctuated.  Entities whose surrogate is taken, or equals
-a real entity, are given another until all are distinct.
+E-mail addresses, phone and card numbers, IP addresses and credentials are found by one pattern,
+people by a title before their name.  Each distinct entity gets a replacement derived from a secret
+key: of the same kind, in the same format and script, for given names of the same gender.  The same
+entity gets the same surrogate in every document, however it is punctuated, and a phone number also
+with and without its country code.  Entities whose surrogate is taken, or equals a real entity, are
+given another until all are distinct.
+
+Given names and surnames are entities of their own.  Once a document names "Mr. Otto Stone", each
+"Otto" and "Stone" in it is replaced alike, with or without a title, so all mentions still point to
+one person; a capitalised common word that is spelled like one of its names changes with them.
 
 Everything is built from column expressions.
 """
@@ -21,7 +26,11 @@ KEY = "change-me"  # default for trials; pass a secret of your own to keep surro
 # What comes before the part that is replaced, per kind; the order decides when several match.
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа)"
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|господин)"
-NAME = r"\.? \p{Lu}[\p{L}'’-]{1,40}(?: \p{Lu}[\p{L}'’-]{1,40})?"
+LETTER = r"[\p{L}\p{M}]"
+NAME = rf"\p{{Lu}}(?:{LETTER}++|(?=['’-]\p{{Lu}}))(?:['’]{LETTER}{{2,}}+|-\p{{Lu}}{LETTER}*+)*+"  # "O'Brien", "Jean-Luc"; not the end of "Stone's"
+LONE_NAME = rf"(?<!{LETTER}){NAME}"
+TITLE = rf"(?<!{LETTER})(?:{FEMALE}|{MALE})\.? "
+TITLED = rf"{TITLE}{NAME}(?: {NAME})?"
 LABELLED = r"(?i:password|passwd|pwd|secret|token|api_?key)"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
@@ -30,19 +39,15 @@ KINDS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "female_name": r"\b" + FEMALE + NAME,
-    "male_name": r"\b" + MALE + NAME,
 }
 PATTERN = "|".join(pattern.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for pattern in KINDS.values())
 # Every match holds one of these, and looking for them is much faster than matching the pattern.
-SUSPECT = r"[0-9@=:]|AKIA|ASIA|\b(?:" + FEMALE + "|" + MALE + r")\b"
+SUSPECT = r"[0-9@=:]|AKIA|ASIA"
 LABELS = {  # kept as it stands
     "secret": "^" + LABELLED + r" ?[=:] ?[\"']?",
     "access_key": "^(?:AKIA|ASIA)",
     "card": r"^\d",
-    "phone": r"^\+\d{1,3}[ .-]?",
-    "female_name": "^" + FEMALE + r"\.? ",
-    "male_name": "^" + MALE + r"\.? ",
+    "phone": r"^\+\d{1,3}[ .-]?(?=\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}$)",
 }
 ENDINGS = {"email": r"\.[A-Za-z0-9-]+$"}
 
@@ -62,14 +67,17 @@ ALPHABETS = [
     (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
     (r"\p{N}", "0123456789"),
 ]
+NAMES = ["female_given", "male_given", "surname"]
+SALTS = 32
 PHONE_DIGITS = [(r"[0-9]", "23456789")]
 SYMBOLS = [(r"[^\p{L}\p{N}]", "!#$%&*+-/:;=?@^_~")]
 GIVEN = {
-    ("female_name", "latin"): "Anna Clara Elena Emma Helen Irene Julia Laura Maria Nora Sara Vera",
-    ("male_name", "latin"): "Adam Bruno Carl David Felix Hugo Leon Martin Oscar Paul Simon Victor",
-    ("female_name", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга",
-    ("male_name", "cyrillic"): "Антон Борис Виктор Иван Лев Олег Павел Роман",
+    ("female_given", "latin"): "Anna Clara Elena Emma Helen Irene Julia Laura Maria Nora Sara Vera",
+    ("male_given", "latin"): "Adam Bruno Carl David Felix Hugo Leon Martin Oscar Paul Simon Victor",
+    ("female_given", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга",
+    ("male_given", "cyrillic"): "Антон Борис Виктор Иван Лев Олег Павел Роман",
 }
+GIVEN_ENDINGS = {("female_given", "latin"): "a", ("male_given", "latin"): "o", ("female_given", "cyrillic"): "а", ("male_given", "cyrillic"): "ий"}
 SYLLABLES = {"latin": "ba den fel gor han kel lin mar nor pel ros sen tor val wen zan", "cyrillic": "ба вен гор дал зор кин лом мар нев пол рос сев тур фед хол чен"}
 
 
@@ -97,15 +105,18 @@ def _noise(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
     return F.sha2(F.concat_ws("\u0001", F.lit(key), kind, entity, attempt.cast("string")), 512)
 
 
-def _draw(noise: Column, i: Column | int, size: int) -> Column:
+def _draw(noise: Column, i: Column, size: Column | int) -> Column:
     """The ``i``-th pseudo-random number below ``size``."""
-    digits = F.substr(noise, (F.lit(i) * 3) % 120 + 1, F.lit(4)) if isinstance(i, int) else F.substr(noise, (i * 3) % 120 + 1, F.lit(4))
-    return (F.conv(digits, 16, 10).cast("int") % size).cast("int")
+    return (F.conv(F.substr(noise, (i * 3) % 120 + 1, F.lit(4)), 16, 10).cast("int") % size).cast("int")
+
+
+def _pick(alphabet: str, noise: Column, i: Column) -> Column:
+    return F.substr(F.lit(alphabet), _draw(noise, i, len(alphabet)) + 1, F.lit(1))
 
 
-def _pick(choices: str | list[str], noise: Column, i: Column | int) -> Column:
-    options = list(choices) if isinstance(choices, str) else choices
-    return F.element_at(F.array(*[F.lit(o) for o in options]), _draw(noise, i, len(options)) + 1)
+def _pick_word(words: Column, noise: Column, i: Column) -> Column:
+    """One of the words between blanks."""
+    return F.element_at(F.split(words, " "), _draw(noise, i, F.size(F.split(words, " "))) + 1)
 
 
 def _restyled(body: Column, noise: Column, alphabets: list[tuple[str, str]] = ALPHABETS, spaced: bool = False) -> Column:
@@ -145,17 +156,20 @@ def _with_check_digit(label: Column, body: Column) -> Column:
     return F.concat(F.substr(body, F.lit(1), F.length(body) - 1), check.cast("string"))
 
 
-def _name(kind: Column, body: Column, noise: Column, attempt: Column) -> Column:
-    """A surname of the same script, with a given name of the same gender if the original has one.
+def _name(kind: Column, name: Column, noise: Column, attempt: Column) -> Column:
+    """A surname of the same script, or a given name of the same script and gender.
 
-    Each attempt adds a syllable, so that there are always more surnames than the corpus has.
+    Each attempt adds a syllable, so that there are always more names than the corpus has.  Given
+    names grow a second part: "Anna", then "Anna-Torgora".
     """
-    cyrillic = body.rlike(r"\p{IsCyrillic}")
-    surname = {s: F.initcap(F.array_join(F.slice(F.array(*[_pick(parts.split(), noise, i) for i in range(3, 15)]), F.lit(1), attempt + 4), "")) for s, parts in SYLLABLES.items()}
-    given = F.lit("")
-    for (gender, script), names in GIVEN.items():
-        given = F.when((kind == gender) & (cyrillic == (script == "cyrillic")), _pick(names.split(), noise, 1)).otherwise(given)
-    return F.concat(F.when(body.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), F.when(cyrillic, surname["cyrillic"]).otherwise(surname["latin"]))
+
+    def of_script(script: str) -> Column:
+        made = lambda count: F.initcap(F.array_join(F.transform(F.sequence(F.lit(3), count + 2), lambda i: _pick_word(F.lit(SYLLABLES[script]), noise, i)), ""))
+        of_gender = lambda values: F.when(kind == "female_given", values["female_given", script]).otherwise(values["male_given", script])
+        second = F.when(attempt > 0, F.concat(F.lit("-"), made(attempt + 1), of_gender(GIVEN_ENDINGS))).otherwise("")
+        return F.when(kind == "surname", made(attempt + 4)).otherwise(F.concat(_pick_word(of_gender(GIVEN), noise, F.lit(1)), second))
+
+    return F.when(name.rlike(r"\p{IsCyrillic}"), of_script("cyrillic")).otherwise(of_script("latin"))
 
 
 def _body(kind: Column, mention: Column) -> Column:
@@ -164,76 +178,112 @@ def _body(kind: Column, mention: Column) -> Column:
 
 
 def _entity(kind: Column, mention: Column) -> Column:
-    """What mentions of one entity have in common, whatever their punctuation or case."""
+    """What mentions of one entity have in common, whatever their punctuation, case or country code."""
     numbered = F.regexp_replace(mention, r"\D", "")
-    return F.when(kind.isin("phone", "card"), numbered).when(kind.isin("secret", "access_key"), _body(kind, mention)).otherwise(F.lower(F.regexp_replace(mention, r"\.(?= )", "")))
+    return F.when(kind == "phone", F.right(numbered, F.lit(10))).when(kind == "card", numbered).when(kind.isin("secret", "access_key"), _body(kind, mention)).otherwise(F.lower(mention))
 
 
-def surrogate(mention: Column, key: str, attempt: Column) -> Column:
-    """The replacement of one mention, its label (such as a title or a country code) included."""
+def name_surrogate(kind: Column, name: Column, key: str, attempt: Column) -> Column:
+    """The replacement of a given name or surname."""
+    return _let(_noise(key, kind, _entity(kind, name), attempt), lambda noise: _name(kind, name, noise, attempt))
 
-    def made(kind: Column, noise: Column, label: Column, body: Column) -> Column:
-        address = F.concat_ws(".", *[(_draw(noise, i, 223) + 1).cast("string") for i in range(4)])
+
+def surrogate(kind: Column, mention: Column, key: str, attempt: Column) -> Column:
+    """The replacement of one mention, its label (such as a country code) included."""
+
+    def made(noise: Column, label: Column, body: Column) -> Column:
+        address = F.concat_ws(".", *[(_draw(noise, i, 223) + 1).cast("string") for i in map(F.lit, range(4))])
         return (
             F.when(kind == "ip", address)
             .when(kind == "phone", _restyled(body, noise, PHONE_DIGITS, spaced=True))
             .when(kind == "card", _with_check_digit(label, _restyled(body, noise, spaced=True)))
-            .when(kind.isin("female_name", "male_name"), _name(kind, body, noise, attempt))
             .when(kind == "secret", _longer(_secret(body, noise), noise, attempt))
             .when(kind == "email", _longer(_restyled(body, noise), noise, attempt))
             .otherwise(_restyled(body, noise))
         )
 
-    def of_kind(kind: Column) -> Column:
-        noise = _noise(key, kind, _entity(kind, mention), attempt)
-        parts = F.struct(noise.alias("noise"), _edge(kind, mention, LABELS).alias("label"), _body(kind, mention).alias("body"))
-        new = _let(parts, lambda p: F.concat(p["label"], made(kind, p["noise"], p["label"], p["body"])))
-        return F.concat(new, _edge(kind, mention, ENDINGS))
-
-    return _let(_kind(mention), of_kind)
+    noise = _noise(key, kind, _entity(kind, mention), attempt)
+    parts = F.struct(noise.alias("noise"), _edge(kind, mention, LABELS).alias("label"), _body(kind, mention).alias("body"))
+    return F.concat(_let(parts, lambda p: F.concat(p["label"], made(p["noise"], p["label"], p["body"]))), _edge(kind, mention, ENDINGS))
 
 
 def _second_tries(mentions: DataFrame, key: str) -> DataFrame:
     """Entities that need another surrogate than their first, with the number of the try that is free.
 
-    ``mentions`` has one column, ``mention``.
+    ``mentions`` has the columns ``kind`` and ``mention``.  No surrogate is a real entity of its kind,
+    but for given names: there are few common ones, and the surname tells people apart.
     """
-    kind = _kind(F.col("mention"))
-    entities = mentions.select(kind.alias("kind"), _entity(kind, F.col("mention")).alias("entity"), "mention").groupBy("kind", "entity").agg(F.min("mention").alias("mention"))
+    entities = mentions.withColumn("entity", _entity(F.col("kind"), F.col("mention"))).groupBy("kind", "entity").agg(F.min("mention").alias("mention"))
     state = kept(entities.withColumn("attempt", F.lit(0)), "surrogates")
     while True:
-        made = state.withColumn("made", surrogate(F.col("mention"), key, F.col("attempt")))
+        entity = F.col("kind"), F.col("mention"), key, F.col("attempt")
+        made = state.withColumn("made", F.when(F.col("kind").isin(*NAMES), name_surrogate(*entity)).otherwise(surrogate(*entity)))
         made = kept(made.withColumn("made", _entity(F.col("kind"), F.col("made"))), "surrogates")
         first = made.groupBy("kind", "made").agg(F.min(F.struct("attempt", "entity")).alias("owner"), F.count("*").alias("n")).where("n > 1")
         shared = made.join(first, ["kind", "made"]).where("entity <> owner.entity").select("kind", "entity")
-        real = made.join(state.select("kind", F.col("entity").alias("made")), ["kind", "made"], "left_semi").select("kind", "entity")
+        barred = state.where(~F.col("kind").isin("female_given", "male_given")).select("kind", F.col("entity").alias("made"))
+        real = made.join(barred, ["kind", "made"], "left_semi").select("kind", "entity")
         again = kept(shared.union(real).distinct().withColumn("again", F.lit(1)), "surrogates")
         if again.isEmpty():
             return state.where("attempt > 0").select("kind", "entity", "attempt")
         state = kept(state.join(again, ["kind", "entity"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0))).drop("again"), "surrogates")
 
 
+def _tries_by_row(mentions: DataFrame, retried: DataFrame) -> DataFrame:
+    """Per id, a map from each of its entities that had a second try to the number of that try.
+
+    Retried entities are copied ``SALTS`` times, so that one in very many documents is spread over tasks.
+    """
+    named = mentions.select("id", _named(F.col("kind"), F.col("mention")).alias("name")).distinct().withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS)))
+    copies = retried.select(F.concat_ws("\u0001", "kind", "entity").alias("name"), "attempt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return named.join(copies, ["name", "salt"]).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("name", "attempt"))).alias("tries"))
+
+
+def _named(kind: Column, mention: Column) -> Column:
+    return F.concat_ws("\u0001", kind, _entity(kind, mention))
+
+
+def _names_in(text: Column) -> dict[str, Column]:
+    """The different given names and surnames that stand after a title, in arrays by kind."""
+    titled = F.when(text.rlike(TITLE), F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0))))
+    names = lambda mentions: F.transform(mentions, lambda m: F.split(F.regexp_replace(m, "^" + TITLE, ""), " "))
+    given = lambda title: F.transform(F.filter(names(F.filter(titled, lambda m: m.rlike(rf"^{title}\.? "))), lambda n: F.size(n) == 2), lambda n: n[0])
+    found = {"female_given": given(FEMALE), "male_given": given(MALE), "surname": F.transform(names(titled), lambda n: F.element_at(n, -1))}
+    return {kind: F.coalesce(F.array_distinct(words), F.array().cast("array<string>")) for kind, words in found.items()}
+
+
+def _replaced(text: Column, pattern: str, mentions: Column, new, between=lambda piece: piece) -> Column:
+    """``text`` with ``new(mention)`` for each match of ``pattern`` and ``between(piece)`` for what lies between."""
+    pieces = F.zip_with(F.split(text, pattern, -1), F.transform(mentions, new), lambda piece, made: F.array(between(piece), F.coalesce(made, F.lit(""))))
+    return F.array_join(F.flatten(pieces), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str = KEY, id_column: str = "doc_id") -> DataFrame:
-    """Return the id, the whole ``text`` with surrogates, and ``n_replaced``.
+    """Return the id, the whole ``text`` with surrogates, and ``n_replaced``, the number of places replaced.
 
-    A null text stays null and a text without personal data stays as it is.
+    A null text stays null and a text without personal data stays as it is.  Rows may share an id or
+    a text.  A word that a document uses both as a given name and as a surname counts as the former.
     """
     docs = docs.select(F.col(id_column).alias("id"), "text")
     matches = F.when(F.col("text").rlike(SUSPECT), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
-    found = docs.withColumn("mentions", F.coalesce(matches, F.array().cast("array<string>")))
-    mentions = kept(found.where(F.size("mentions") > 0).select("id", F.explode("mentions").alias("mention")), "surrogates")
-    retried = kept(_second_tries(mentions.select("mention").distinct(), key), "surrogates")
-    attempt = lambda mention: F.lit(0)
+    found = docs.withColumns({"mentions": F.coalesce(matches, F.array().cast("array<string>")), **_names_in(F.col("text"))})
+    of_kind = lambda words, kind: F.transform(words, lambda m: F.struct(kind(m).alias("kind"), m.alias("mention")))
+    every = F.concat(of_kind("mentions", _kind), *[of_kind(name, lambda m, name=name: F.lit(name)) for name in NAMES])
+    mentions = kept(found.where((F.size("mentions") > 0) | (F.size("surname") > 0)).select("id", F.inline(every)), "surrogates")
+    retried = kept(_second_tries(mentions.select("kind", "mention").distinct(), key), "surrogates")
+    attempt = lambda kind, mention: F.lit(0)
     if not retried.isEmpty():
-        name = lambda mention: F.concat_ws("\u0001", _kind(mention), _entity(_kind(mention), mention))
-        named = mentions.withColumn("name", name(F.col("mention"))).select("id", "name").distinct()
-        tries = named.join(retried.withColumn("name", F.concat_ws("\u0001", "kind", "entity")), "name")
-        found = found.join(tries.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("name", "attempt"))).alias("tries")), "id", "left")
-        attempt = lambda mention: F.coalesce(F.element_at(F.col("tries"), name(mention)), F.lit(0))
-    between = F.split("text", PATTERN, -1)
-    made = F.transform("mentions", lambda m: surrogate(m, key, attempt(m)))
-    joined = F.array_join(F.flatten(F.zip_with(between, made, lambda before, new: F.array(before, F.coalesce(new, F.lit(""))))), "")
-    return found.select(F.col("id").alias(id_column), F.when(F.size("mentions") > 0, joined).otherwise(F.col("text")).alias("text"), F.size("mentions").alias("n_replaced"))
+        found = found.join(_tries_by_row(mentions, retried), "id", "left")
+        attempt = lambda kind, mention: F.coalesce(F.element_at(F.col("tries"), _named(kind, mention)), F.lit(0))
+    made = lambda m: _let(_kind(m), lambda kind: surrogate(kind, m, key, attempt(kind, m)))
+    role = lambda word: F.coalesce(*[F.when(F.array_contains(kind, word), kind) for kind in NAMES])
+    named = lambda word: _let(role(word), lambda kind: F.when(kind.isNull(), word).otherwise(name_surrogate(kind, word, key, attempt(kind, word))))
+    lone_names = lambda piece: F.regexp_extract_all(piece, F.lit(LONE_NAME), F.lit(0))
+    renamed = lambda piece: F.when(F.size("surname") > 0, _replaced(piece, LONE_NAME, lone_names(piece), named)).otherwise(piece)
+    changed = _replaced(F.col("text"), PATTERN, F.col("mentions"), made, renamed)
+    text = F.when((F.size("surname") > 0) | (F.size("mentions") > 0), changed).otherwise(F.col("text"))
+    names = F.when(F.size("surname") > 0, F.size(F.filter(lone_names(F.col("text")), lambda w: role(w).isNotNull()))).otherwise(0)
+    return found.select(F.col("id").alias(id_column), text.alias("text"), (F.size("mentions") + names).alias("n_replaced"))
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
