@@ -29,7 +29,7 @@ MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|господин)"
 LETTER = r"[\p{L}\p{M}]"
 NAME = rf"\p{{Lu}}(?:{LETTER}++|(?=['’-]\p{{Lu}}))(?:['’]{LETTER}{{2,}}+|-\p{{Lu}}{LETTER}*+)*+"  # "O'Brien", "Jean-Luc"; not the end of "Stone's"
 LONE_NAME = rf"(?<!{LETTER}){NAME}"
-TITLE = rf"(?<!{LETTER})(?:{FEMALE}|{MALE})\.? "
+TITLE = rf"(?=[FHMSГг])(?<!{LETTER})(?:{FEMALE}|{MALE})\.? "  # the first letters alone rule most places out
 TITLED = rf"{TITLE}{NAME}(?: {NAME})?"
 LABELLED = r"(?i:password|passwd|pwd|secret|token|api_?key)"
 KINDS = {
