@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemark.operators.joins import spread_join
-from tidemark.plans.records import profile_text_lateral_join
+from tidemark.plans.records import profile_text_lateral_join, profile_text_left_join
 from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA
 
 LINES = 200_000
@@ -48,3 +48,8 @@ def test_same_pairs_as_a_plain_join(spark, how):
 def test_text_records_of_one_buyer_are_joined_by_several_tasks(spark, tables, shuffled):
     tasks = per_task(profile_text_lateral_join(spark, tables))
     assert sum(tasks) == 2 * LINES and max(tasks) < LINES
+
+
+def test_lines_without_a_buyer_are_kept_by_several_tasks(spark, tables, shuffled):
+    guests = per_task(profile_text_left_join(spark, tables).where("user_id is null"))
+    assert sum(guests) == LINES and max(guests) < LINES / 2
