@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemark.operators.joins import spread_join
+from tidemark.plans.joins import order_user_join
 from tidemark.plans.records import profile_text_lateral_join, profile_text_left_join
-from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA
+from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, USER_VERSION_SCHEMA
 
 LINES = 200_000
 
@@ -19,6 +20,7 @@ def tables(spark, tmp_path_factory):
     buyer, guests, other = (spark.range(n).selectExpr(*line.format(user).split(", ")) for n, user in ((LINES, "7L"), (LINES, "cast(null as bigint)"), (1, "8L")))
     buyer.union(guests).union(other).to(ORDER_SCHEMA).write.parquet(f"{folder}/web_orders.parquet")
     spark.sql("select 1L batch_id, timestamp_seconds(0) received_at, '7,Ann,30\\n7,Ann,31' payload").to(PROFILE_BATCH_SCHEMA).write.parquet(f"{folder}/profile_batches.parquet")
+    spark.sql("select 7L user_id, 'h' handle, 'Ann' display_name, 30 age, timestamp_seconds(0) version_time, 1L change_seq").to(USER_VERSION_SCHEMA).write.parquet(f"{folder}/user_versions.parquet")
     return folder
 
 
@@ -53,3 +55,8 @@ def test_text_records_of_one_buyer_are_joined_by_several_tasks(spark, tables, sh
 def test_lines_without_a_buyer_are_kept_by_several_tasks(spark, tables, shuffled):
     guests = per_task(profile_text_left_join(spark, tables).where("user_id is null"))
     assert sum(guests) == LINES and max(guests) < LINES / 2
+
+
+def test_profile_rows_of_one_buyer_are_joined_by_several_tasks(spark, tables, shuffled):
+    tasks = per_task(order_user_join(spark, tables))
+    assert sum(tasks) == LINES and max(tasks) < LINES / 2

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefns import duration_micros, tumble_start
-from tidemark.operators.joins import interval_join
+from tidemark.operators.joins import interval_join, spread_join
 from tidemark.sources.tables import read_orders, read_user_versions
 
 ORDER_COLS = ["order_id", "user_id", "product", "amount"]
@@ -17,7 +17,7 @@ VERSION_COLS = ["display_name", "age", "change_seq"]
 def _user_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     o = read_orders(spark, data_dir, "web").select(*ORDER_COLS)
     v = read_user_versions(spark, data_dir).select("user_id", *VERSION_COLS)
-    return o.join(v, on="user_id", how=how).select(*ORDER_COLS, *VERSION_COLS)
+    return spread_join(o, v, "user_id", how).select(*ORDER_COLS, *VERSION_COLS)
 
 
 def order_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
