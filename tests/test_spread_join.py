@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemark.operators.joins import spread_join
-from tidemark.plans.joins import order_user_join
+from tidemark.plans.joins import order_user_join, order_user_left_join
 from tidemark.plans.records import profile_text_lateral_join, profile_text_left_join
 from tidemark.sources.tables import ORDER_SCHEMA, PROFILE_BATCH_SCHEMA, USER_VERSION_SCHEMA
 
@@ -60,3 +60,8 @@ def test_lines_without_a_buyer_are_kept_by_several_tasks(spark, tables, shuffled
 def test_profile_rows_of_one_buyer_are_joined_by_several_tasks(spark, tables, shuffled):
     tasks = per_task(order_user_join(spark, tables))
     assert sum(tasks) == LINES and max(tasks) < LINES / 2
+
+
+def test_lines_without_a_profile_row_are_kept_by_several_tasks(spark, tables, shuffled):
+    tasks = per_task(order_user_left_join(spark, tables))
+    assert sum(tasks) == 2 * LINES + 1 and max(tasks) < LINES
