@@ -131,6 +131,18 @@ def test_changelog_stream_equals_batch(spark, small, scratch):
     assert_same(job.result(spark).toPandas(), highs.user_product_changelog(spark, small).toPandas())
 
 
+def test_repeated_micro_batches_leave_the_changelog_whole(spark, scratch):
+    """Two micro-batches, each delivered twice."""
+    lines = lambda low, high: spark.range(low, high).selectExpr("id order_id", "7L user_id", "'ale' product", "int(id % 2) amount", "timestamp_seconds(id) arrival_time")
+    job = ChangelogStream(f"{scratch}/job")
+    for number, batch in enumerate((lines(0, 1000), lines(1000, 1500))):
+        job.process(batch, number)
+        job.process(batch, number)
+    got = job.result(spark)
+    assert got.where("is_add").agg(F.count("*"), F.max("version"), F.max("total")).first()[:] == (751, 751, 750)
+    assert got.where("not is_add").count() == 750
+
+
 def test_totals_upsert_independent_of_slicing(spark, small, scratch):
     df = read_orders(spark, small, "web")
     slices = df.randomSplit([1.0, 1.0, 1.0], seed=7)

@@ -1,51 +1,26 @@
 """The running-total changelog on a stream read in arrival order.
 
-Every key's total and last version lie in Spark's state store.  A micro-batch reads and writes only
-the state of users who occur in it, and Spark's file sink adds each micro-batch to the output once,
-also after a stop.  A user's products are dealt over ``PARTS`` state entries, so a buyer with very
-many lines is worked on by several tasks.
+Every key's total and last version lie in a keyed table.  A micro-batch continues the changelog from
+them with the running aggregates of the batch job, which spread a key with very many lines over tasks,
+appends it to the output, and then merges the new totals: only the slots of keys that occur in it are
+rewritten.  The merge comes last, so a micro-batch repeated after a stop rewrites its own changes, or
+is left out if its totals were merged already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.changelog import retract_changelog
+from tidemark.operators.keyed_table import KeyedTable, by_hash
 from tidemark.sources.tables import read_if_written
-from tidemark.streaming.keyed_state import write_table
+from tidemark.streaming.state import read_slices, write_slice
 
-PARTS = 4
-
-
-class RunningTotals(StatefulProcessor):
-    """Emits, for each row that changes the total of its product, the old total withdrawn and the new one."""
-
-    def __init__(self, order: Sequence[str]):
-        self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.held = handle.getValueState("totals", "products array<string>, totals array<bigint>, versions array<bigint>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers) -> Iterator[Row]:
-        held = self.held.get()
-        totals = {p: (total, version) for p, total, version in zip(*held)} if held else {}
-        for row in sorted(rows, key=lambda r: [r[c] for c in self.order]):
-            product = row["product"]
-            old, version = totals.get(product, (None, 0))
-            new = (old or 0) + row["amount"]
-            if new == old:
-                continue
-            if version:
-                yield Row(user_id=key[0], product=product, version=version, is_add=False, total=old)
-            totals[product] = new, version + 1
-            yield Row(user_id=key[0], product=product, version=version + 1, is_add=True, total=new)
-        self.held.update((list(totals), [t for t, _ in totals.values()], [v for _, v in totals.values()]))
-
-    def close(self) -> None:
-        pass
+KEYS = ["user_id", "product"]
 
 
 class ChangelogStream:
@@ -54,19 +29,34 @@ class ChangelogStream:
     SCHEMA = "user_id long, product string, version long, is_add boolean, total long"
 
     def __init__(self, folder: str, order: Sequence[str] = ("arrival_time", "order_id")):
-        self.output = f"{folder.rstrip('/')}/changelog"
+        self.folder = folder.rstrip("/")
+        self.output = f"{self.folder}/changelog"
         self.order = list(order)
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The changelog as a streaming DataFrame; rows without an amount change nothing."""
-        counted = stream.where(F.col("amount").isNotNull())
-        part = F.pmod(F.xxhash64("product"), F.lit(PARTS)).alias("part")
-        keyed = counted.select("user_id", part, "product", "amount", *self.order).groupBy("user_id", "part")
-        return keyed.transformWithState(RunningTotals(self.order), self.SCHEMA, "Append", "None")
+    def _totals(self, spark: SparkSession) -> KeyedTable:
+        def newest(df: DataFrame) -> DataFrame:
+            return df.groupBy(*KEYS).agg(F.max_by("total", "version").alias("total"), F.max("version").alias("version"))
+
+        return KeyedTable(spark, f"{self.folder}/totals", newest, by_hash(KEYS))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark, totals = batch.sparkSession, self._totals(batch.sparkSession)
+        if totals.merged(batch_id):
+            return
+        rows, held = batch.where("amount is not null").select(*KEYS, "amount", *self.order), totals.read()
+        if held is not None:
+            held = held.select(*[F.col(k).alias(f"_held_{k}") for k in KEYS], F.col("total").alias("_init_total"), F.lit(1).alias("_init_n"), F.col("version").alias("_init_version"))
+            same = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in KEYS]
+            rows = rows.join(held, same, "left").drop(*[f"_held_{k}" for k in KEYS])
+        write_slice(retract_changelog(rows, KEYS, "amount", self.order), self.output, batch_id)
+        added = read_slices(spark, self.output, only=batch_id).where("is_add")
+        totals.merge(added.groupBy(*KEYS).agg(F.max_by("total", "version").alias("total"), F.max("version").alias("version")), batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return write_table(self.changes(stream), self.output, checkpoint, available_now)
+        w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return (w.trigger(availableNow=True) if available_now else w).start()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        written = read_if_written(spark, self.output)
-        return spark.createDataFrame([], self.SCHEMA) if written is None else written
+        if read_if_written(spark, self.output) is None:
+            return spark.createDataFrame([], self.SCHEMA)
+        return read_slices(spark, self.output)
