@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tidemark.plans import joins, profiles, windows
+from tidemark.plans import joins, profiles, shopping, windows
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,7 @@ def test_static_enrichment_broadcasts_the_dimension(spark, small):
 def test_interval_join_keys_on_time_bucket(spark, small):
     p = plan(joins.interval_join_5s(spark, small))
     assert "_jb" in p and "_rjb" in p
+
+
+def test_sessions_do_not_start_from_the_order_feed_in_every_scan(spark, data_root):
+    assert not any("web_orders" in f for f in shopping.shopping_sessions(spark, f"{data_root}/sf0.001").inputFiles())

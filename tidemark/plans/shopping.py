@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timefns import tumble_start
 from tidemark.operators.prefix import BEFORE, Running, running_aggregates
-from tidemark.sources.tables import order_feeds, read_orders
+from tidemark.sources.tables import order_feeds, read_orders, stored
 
 SESSION_GAP_MINUTES = 30
 BEST_SELLERS = 10
@@ -19,11 +19,13 @@ def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies of a line count once.  A session begins at a line without an earlier one in reach, and
     every later line belongs to the latest beginning before it; both are running maxima, so a
-    shopper with very many lines is spread over tasks.
+    shopper with very many lines is spread over tasks.  Each scan reads its input several times, so
+    that is stored first.
     """
     lines = read_orders(spark, data_dir, "web").where("user_id is not null").groupBy("order_id").agg(*[F.first(c).alias(c) for c in ("user_id", "product", "amount", "event_time")])
+    lines = stored(lines, "shopping_sessions")
     order = ["event_time", "order_id"]
-    spaced = running_aggregates(lines, ["user_id"], order, DAY, [Running("before", "max", F.col("event_time"))], BEFORE)
+    spaced = stored(running_aggregates(lines, ["user_id"], order, DAY, [Running("before", "max", F.col("event_time"))], BEFORE), "shopping_sessions")
     gap = F.unix_micros("event_time") - F.unix_micros("before")
     begins = F.when(F.col("before").isNull() | (gap > SESSION_GAP_MINUTES * 60_000_000), F.col("event_time"))
     opened = running_aggregates(spaced.withColumn("begins", begins), ["user_id"], order, DAY, [Running("session_start", "max", F.col("begins"))])
