@@ -25,6 +25,7 @@ from tidemark.streaming.builtin import (
     stream_union_filter,
     stream_user_join,
 )
+from tidemark.streaming.held_joins import tag_sides
 
 FAR = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
 MARKER_USER = -1
@@ -86,6 +87,23 @@ def test_unbounded_user_join_on_streams(spark, small, scratch):
     assert_same(got.toPandas(), joins.order_user_join(spark, small).toPandas())
 
 
+def test_user_join_kept_in_tables(spark, small, scratch):
+    from tidemark.streaming.user_join import UserJoin
+
+    o = stream_table(spark, feed_folder(f"{small}/web_orders.parquet", f"{scratch}/o", "event_time"), ORDER_SCHEMA, 1)
+    v = stream_table(spark, feed_folder(f"{small}/user_versions.parquet", f"{scratch}/v", "version_time"), USER_VERSION_SCHEMA, 1)
+    job = UserJoin(f"{scratch}/job")
+    job.start(o, v, f"{scratch}/ck").awaitTermination()
+    expected = joins.order_user_join(spark, small).toPandas()
+    assert_same(job.result(spark).toPandas(), expected)
+    # no join state is held by executors, and a repeated micro-batch adds nothing
+    assert not os.path.exists(f"{scratch}/ck/state")
+    last = max(int(d.removeprefix("_batch=")) for d in os.listdir(job.orders) if d.startswith("_batch="))
+    sides = [spark.read.parquet(f"{p}/_batch={last}") for p in (job.orders, job.versions)]
+    job.process(tag_sides(*sides), last)
+    assert last > 0 and len(expected) == job.result(spark).count()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_interval_join_on_streams(spark, small, scratch, how):
     o, v = streams(spark, small, scratch)
