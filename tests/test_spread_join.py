@@ -65,3 +65,9 @@ def test_profile_rows_of_one_buyer_are_joined_by_several_tasks(spark, tables, sh
 def test_lines_without_a_profile_row_are_kept_by_several_tasks(spark, tables, shuffled):
     tasks = per_task(order_user_left_join(spark, tables))
     assert sum(tasks) == 2 * LINES + 1 and max(tasks) < LINES
+
+
+def test_a_large_left_table_is_joined_by_more_tasks_not_larger_ones(spark):
+    left, right = spark.range(50_000).selectExpr("id k", "id v"), spark.range(50_000).selectExpr("id k", "id w")
+    tasks = per_task(spread_join(left, right.union(right), "k", "left", task_rows=1000))
+    assert sum(tasks) == 100_000 and max(tasks) < 4000
