@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefns import duration_micros, epoch_millis, from_epoch_millis, tumble_start, window_row_time
+from tidemark.operators.tasks import task_count
 from tidemark.session import fresh_folder
 from tidemark.sources.tables import order_feeds, read_orders
 
@@ -61,22 +62,26 @@ SELECT 'store' AS feed, order_id, user_id, product, amount FROM store_orders WHE
 """
 
 
+TASK_LINES = 50_000  # lines that one task counts; more in very large feeds
+
+
 def combined_feeds_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly lines, buyers and amount per feed, each redelivered line counted once.
 
-    Copies share their event time, so de-duplicating on (feed, hour, order_id) is the same
-    as on (feed, order_id) and is combined map-side before the shuffle.
+    Copies share their event time and buyer, so they meet where the lines of one buyer and hour
+    do, and one shuffle serves to drop them and to count buyers.  The number of its tasks follows
+    from the number of lines.
     """
     f = order_feeds(spark, data_dir).select(
         "feed", "order_id", "user_id", "amount", tumble_start("event_time", "1 hour").alias("window_start")
     )
-    lines = f.groupBy("feed", "window_start", "order_id").agg(
-        F.first("user_id").alias("user_id"), F.first("amount").alias("amount")
-    )
-    return lines.groupBy("feed", "window_start").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("user_id").alias("buyers"),
-        F.sum("amount").cast("long").alias("total"),
+    buyer_hour = ["feed", "window_start", "user_id"]
+    lines = f.repartition(task_count(f.count(), TASK_LINES), *buyer_hour).groupBy(*buyer_hour, "order_id").agg(F.first("amount").alias("amount"))
+    per_buyer = lines.groupBy(*buyer_hour).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total"))
+    return per_buyer.groupBy("feed", "window_start").agg(
+        F.sum("lines").alias("lines"),
+        F.count("user_id").alias("buyers"),
+        F.sum("total").cast("long").alias("total"),
     )
 
 
