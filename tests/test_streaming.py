@@ -23,6 +23,7 @@ from tidemark.streaming.enrich import ArrivalEnrichment
 from tidemark.streaming.ingest import OrderIngest, ProfileBatchIngest
 from tidemark.streaming.late_updates import LateUpdatingTotals
 from tidemark.streaming.late_windows import LateDropWindows
+from tidemark.streaming.state import VersionedTable
 from tidemark.streaming.upserts import latest_version_upsert, totals_upsert
 
 PARTS = 5
@@ -190,6 +191,23 @@ def test_arrival_enrichment_over_several_batches_and_a_stop(spark, small, scratc
     assert_same(job.result(spark).toPandas(), profiles.enrich_age_on_arrival(spark, small).toPandas())
 
 
+def test_a_handles_orders_are_never_gathered_in_one_python_process(spark, scratch):
+    """All orders have one handle; they are enriched without Python state, and replaced versions are dropped."""
+    at = lambda t: f"timestamp_seconds({t})"
+    orders = spark.range(2000).selectExpr("id order_id", "1L user_id", "'h' user_handle", "'p' product", "1 amount", f"{at('id')} event_time", f"{at('id')} arrival_time")
+    versions = spark.range(100, 2100, 100).selectExpr("1L user_id", "'h' handle", "'n' display_name", "cast(id as int) age", f"{at('id')} version_time", "id change_seq")
+    orders.write.parquet(f"{scratch}/orders")
+    versions.write.parquet(f"{scratch}/versions")
+    job = ArrivalEnrichment(f"{scratch}/job", out_of_order="150 seconds")
+    query = job.start(stream_table(spark, f"{scratch}/orders", ORDER_SCHEMA), stream_table(spark, f"{scratch}/versions", USER_VERSION_SCHEMA), f"{scratch}/_checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    got = {r["order_id"]: (r["age"], r["known_version"]) for r in job.result(spark).collect()}
+    assert got == {i: (i // 100 * 100, i // 100 * 100 or None) for i in range(2000)}
+    held = VersionedTable(spark, f"{scratch}/job/versions").read_latest()
+    assert sorted(r["change_seq"] for r in held.collect()) == [1800, 1900, 2000]
+
+
 def test_state_holds_only_versions_that_orders_can_still_need():
     class Held:
         value = None
